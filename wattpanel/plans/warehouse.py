@@ -19,6 +19,24 @@ from wattpanel.plans import ingest, mart, stage
 from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, TableStore
 
+# Stored table of each warehouse layer, by the name used in reports.
+STORED_TABLES = {
+    "stage_retail": "stage/retail_state_month_sector",
+    "stage_ops_fuel": "stage/ops_state_month_fuel",
+    "state_month_controls": "stage/ops_state_month_controls",
+    "stage_facilities_reported": "stage/data_centers_operating",
+    "state_exposure": "stage/dc_state_exposure",
+    "dim_state": "mart/dim_state",
+    "dim_month": "mart/dim_month",
+    "dim_retail_sector": "mart/dim_retail_sector",
+    "dim_fuel": "mart/dim_fuel",
+    "fact_retail_price": "mart/fact_retail_price",
+    "fact_dc_state": "mart/fact_dc_state",
+    "fact_ops_fuel": "mart/fact_ops_fuel",
+    "analysis_panel": "mart/mv_analysis_state_month",
+}
+AUDIT_COLUMNS = {"updated_at", "ingested_at"}
+
 # Gate bounds. The state bound follows the data's state count, not a fixed 51 states.
 ROWCOUNT_BOUNDS = {
     "dim_state": (1, 60),
@@ -277,7 +295,7 @@ class Warehouse:
         ])
 
     # ------------------------------------------------------------ refresh
-    def refresh(self, run: RunFolder | None = None) -> DataFrame:
+    def refresh(self, run: RunFolder | None = None, gate: bool = True) -> DataFrame:
         """Run the whole warehouse into the store: raw ingests, facility stage, exposure,
         retail and operations stages, controls, dimensions, facts, panel, gates.
 
@@ -339,7 +357,8 @@ class Warehouse:
         )
         gates = staged.quality_suite()
         run.report(gates, "quality_suite")
-        Q.raise_on_failure(gates)
+        if gate:
+            Q.raise_on_failure(gates)
         store.publish()
         run.snapshot(panel, "analysis_panel")
         return panel

@@ -9,6 +9,7 @@ leaves the marker on the previous version, so reruns after a stop are safe.
 from __future__ import annotations
 
 import json
+import tempfile
 import time
 import uuid
 from datetime import datetime, timezone
@@ -19,16 +20,20 @@ STORE_CONF = "spark.wattpanel.store.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`."""
+    """The shared checkpoint folder named by `spark.checkpoint.dir`.
+
+    Only a local-mode session without that setting gets a fresh scratch folder of its
+    own; on a cluster the setting is required, since machine-local folders are not
+    visible to other executors."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        conf = tempfile.mkdtemp(prefix="wattpanel-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
@@ -39,7 +44,9 @@ def store_root(spark: SparkSession) -> str:
     if root:
         return root
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return base.rstrip("/") + "/wattpanel-store"
+    root = base.rstrip("/") + "/wattpanel-store"
+    spark.conf.set(STORE_CONF, root)
+    return root
 
 
 def _fs(spark: SparkSession, path: str):
