@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.plans import impute as M
 from wattpanel.plans.warehouse import Warehouse
-from wattpanel.sources.store import TableStore, store_root
+from wattpanel.sources.store import TableStore, materialize, store_root
 
 RUNS_TABLE = "stage/dc_mw_imputation_run"
 RESULTS_TABLE = "stage/dc_mw_imputation_result"
@@ -25,11 +25,11 @@ class Imputation:
 
     @cached_property
     def features(self) -> DataFrame:
-        return M.feature_frame(self.warehouse.facility_lines).checkpoint()
+        return materialize(M.feature_frame(self.warehouse.facility_lines), "features")
 
     @cached_property
     def oof(self) -> DataFrame:
-        return M.out_of_fold(self.features, self.candidates).checkpoint()
+        return M.out_of_fold(self.features, self.candidates)
 
     @cached_property
     def selection(self) -> DataFrame:

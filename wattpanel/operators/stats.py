@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattpanel.sources.store import checkpoint_dir
+from wattpanel.sources.store import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -22,13 +22,11 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit
 def with_global_index(df: DataFrame, order: Sequence[str | Column], name: str = "_pos") -> DataFrame:
     """Attach the 0-based position of each row in the global order `order`.
 
-    The sort is range-partitioned; the sorted rows are checkpointed to the shared
-    checkpoint folder so partition contents stay fixed, then per-partition counts
+    The sort is range-partitioned; the sorted rows with their partition-encoded ids are
+    written once to the shared checkpoint folder so the ids stay fixed, then per-partition counts
     (one small row per partition) give each partition's offset.
     """
-    checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ordered")
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

@@ -26,6 +26,7 @@ from wattpanel.functions.text import clean_text, strip_ws
 from wattpanel.operators.merge import merge, upsert
 from wattpanel.operators.stats import exact_quantiles, null_safe_join, scalar_quantiles
 from wattpanel.plans.stage import FACILITY_STAGE_COLUMNS, operating_facilities
+from wattpanel.sources.store import materialize
 
 NUM_FEATURES = ["facility_size_sqft", "property_size_acres", "number_of_generators", "number_of_buildings", "lat", "long"]
 CAT_FEATURES = ["state", "purpose", "power_source", "cooling_type", "cooling_source", "dedicated_power_plant"]
@@ -144,7 +145,7 @@ def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = F
     """Per candidate and training facility: its fold, observed MW, and the prediction of
     the model fitted without that fold, mapped back by expm1. A candidate that fails to
     fit is skipped."""
-    train = training_rows(features, folds, seed).checkpoint()
+    train = materialize(training_rows(features, folds, seed), "training")
     bins = category_bins(train)
     parts = []
     for c in candidates:
@@ -158,7 +159,7 @@ def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = F
                     F.lit(c.name).alias("candidate"), "facility_id", "fold",
                     F.col("mw_high").alias("mw_observed"), F.expm1("prediction").alias("oof_pred"),
                 ))
-            parts.append(reduce(lambda a, b: a.unionByName(b), preds).checkpoint())
+            parts.append(materialize(reduce(lambda a, b: a.unionByName(b), preds), "oof"))
         except Exception:
             continue
     if not parts:
@@ -195,7 +196,7 @@ def median_baseline_rmse(features: DataFrame) -> float:
 def impute_capped(features: DataFrame, candidate: Candidate) -> DataFrame:
     """Refit the candidate on all known rows, predict every operating facility and clip
     to [0, 1.5 x the training 0.995 quantile]; observed values win for training rows."""
-    train = training_rows(features).checkpoint()
+    train = materialize(training_rows(features), "training")
     q = scalar_quantiles(train, "mw_high", {"q": CAP_QUANTILE})["q"]
     cap = CAP_FACTOR * q
     model = build_pipeline(candidate, usable_numerics(train), category_bins(train)).fit(train)
@@ -224,7 +225,7 @@ def impute_facility_mw(lines: DataFrame, raw: DataFrame, candidates: list[Candid
                        run_id: str | None = None, run_ts: datetime | None = None) -> ImputationRun:
     """Select, refit and apply the model; fill what remains with size-class medians."""
     candidates = candidates or default_candidates()
-    feats = feature_frame(lines).checkpoint()
+    feats = materialize(feature_frame(lines), "features")
     scores = select_model(out_of_fold(feats, candidates), [c.name for c in candidates])
     best = scores.where("selected").first()
     chosen = next(c for c in candidates if c.name == best["candidate"])
@@ -242,7 +243,8 @@ def impute_facility_mw(lines: DataFrame, raw: DataFrame, candidates: list[Candid
             F.coalesce("mw_pred", "mw_fill").alias("mw_final"),
             "sizerank_final", F.col("sizerank_numeric_final").cast("int"),
         )
-    ).checkpoint()
+    )
+    out = materialize(out, "imputed")
     if not out.where(F.col("mw_final").isNull()).isEmpty():
         raise ValueError("imputation left facilities without a capacity")
     params = {

@@ -104,7 +104,8 @@ def raw_retail(
     if states is not None:
         recs = recs.where(F.trim("stateid").isin(list(states)))
     names = retail_raw_names()
-    out = recs.select(
+    latest = keep_last(recs.drop("_r"), RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
+    return latest.select(
         *[
             (lenient_number(f) if f in RETAIL_MEASURES else F.col(f)).alias(names[f])
             for f in RETAIL_FIELDS
@@ -112,7 +113,6 @@ def raw_retail(
         row_hash(RETAIL_HASH_COLUMNS).alias("source_row_hash"),
         "fetched_at", "page_id", "request_id", "record_pos",
     )
-    return keep_last(out, RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
 
 
 RAW_RETAIL_OUTPUT = RAW_RETAIL_COLUMNS + ["source_row_hash", "fetched_at", "page_id"]
@@ -152,13 +152,17 @@ def ops_page_lineage(pages: DataFrame) -> DataFrame:
 
 
 def delivered_ops(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Records of status-200 pages, with the page's fetch time, request and lineage."""
-    ok = pages.where(F.col("http_status") == 200).select(
-        "page_id", "request_id", "fetched_at", redact_api_key("request_url").alias("source_ref")
-    )
+    """Records of status-200 pages with the page's request and fetch time (narrow page
+    columns only, so the page side stays small enough to broadcast)."""
+    ok = pages.where(F.col("http_status") == 200).select("page_id", "request_id", "fetched_at")
     return records.join(ok, "page_id")
 
 
+def page_refs(pages: DataFrame) -> DataFrame:
+    """Redacted request reference per page: the regex runs once per page, not per record."""
+    return pages.select("page_id", redact_api_key("request_url").alias("source_ref"))
+
+
 def ops_raw_names(columns: Sequence[str]) -> dict[str, str]:
     skip = {"page_id", "row_no"}
     return {c: (resolve_source_name(c, RAW_OPS_COLUMNS) or c) for c in columns if c not in skip}
@@ -166,17 +170,20 @@ def ops_raw_names(columns: Sequence[str]) -> dict[str, str]:
 
 def raw_ops(records: DataFrame, pages: DataFrame) -> DataFrame:
     """Raw operations table: one row per source key exactly as delivered (NULL equals
-    NULL), the last record by (fetched_at, page_id, row_no)."""
+    NULL), the last record by (fetched_at, page_id, row_no). Coercion, hashing and the
+    long request reference all come after the dedupe: they run on the surviving rows,
+    in parallel after the shuffle, and the reference never travels through it."""
     names = ops_raw_names(records.columns)
     d = delivered_ops(records, pages)
-    out = d.select(
+    latest = keep_last(d, OPS_KEY, ["fetched_at", "page_id", "row_no"])
+    out = latest.select(
         *[(lenient_number(c) if names[c] in OPS_MEASURES else F.col(c)).alias(names[c]) for c in names],
         row_hash(OPS_HASH_COLUMNS).alias("source_row_hash"),
-        "source_ref", "fetched_at", "page_id", "row_no", "request_id",
-        F.lit(OPS_SOURCE_NAME).alias("source_name"),
-        F.col("fetched_at").alias("ingested_at"),
+        "fetched_at", "page_id", "row_no", "request_id",
+    )
+    return out.join(page_refs(pages), "page_id").select(
+        *out.columns, "source_ref", F.lit(OPS_SOURCE_NAME).alias("source_name"), F.col("fetched_at").alias("ingested_at"),
     )
-    return keep_last(out, OPS_KEY, ["fetched_at", "page_id", "row_no"])
 
 
 # ---------------------------------------------------------------- facility exports

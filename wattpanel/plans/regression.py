@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.coerce import finite_or_null
 from wattpanel.functions.distributions import f_sf, t_ppf, t_two_sided_p
 from wattpanel.operators.stats import winsorize
+from wattpanel.sources.store import materialize
 
 ENTITY, TIME = "state_code", "month_date"
 EXPOSURE = "dc_mw_per_res_mkwh"
@@ -115,7 +116,7 @@ def absorb_two_way(df: DataFrame, cols: list[str], entity: str = ENTITY, time: s
     w = Window.partitionBy(entity)
     for c in cols:
         d = d.withColumn(f"{c}_e", F.col(c) - F.avg(c).over(w))
-    d = d.checkpoint()
+    d = materialize(d, "entity-demeaned")
     lists = d.groupBy(entity).agg(F.collect_list("_t").alias("_ts"))
     gram = _incidence_gram(lists, T)
     per_t = d.groupBy("_t").agg(F.count(F.lit(1)).alias("_nt"), *[F.sum(f"{c}_e").alias(c) for c in cols]).collect()
@@ -132,14 +133,14 @@ def absorb_two_way(df: DataFrame, cols: list[str], entity: str = ENTITY, time: s
     d = d.join(F.broadcast(g), "_t")
     for c in cols:
         d = d.withColumn(f"{c}_dd", F.col(f"{c}_e") - (F.col(f"_g_{c}") - F.avg(f"_g_{c}").over(w)))
-    return d.drop("_t", *[f"_g_{c}" for c in cols]).checkpoint()
+    return materialize(d.drop("_t", *[f"_g_{c}" for c in cols]), "absorbed")
 
 
 def absorb_alternating(df: DataFrame, cols: list[str], entity: str = ENTITY, time: str = TIME,
                        tol: float = 1e-10, max_sweeps: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """Add `<c>_dd` by alternating entity and period demeaning until no group mean
     exceeds `tol`; raises when it does not converge within `max_sweeps`. Lineage is cut
-    with reliable checkpoints every few sweeps."""
+    by writing the state to the checkpoint folder every few sweeps."""
     d = df.select("*", *[F.col(c).cast("double").alias(f"{c}_dd") for c in cols])
     we, wt = Window.partitionBy(entity), Window.partitionBy(time)
     for sweep in range(1, max_sweeps + 1):
@@ -148,11 +149,11 @@ def absorb_alternating(df: DataFrame, cols: list[str], entity: str = ENTITY, tim
         for c in cols:
             d = d.withColumn(f"{c}_dd", F.col(f"{c}_dd") - F.avg(f"{c}_dd").over(wt))
         if sweep % checkpoint_every == 0 or sweep == max_sweeps:
-            d = d.checkpoint()
+            d = materialize(d, "demeaning")
         ent = d.groupBy(entity).agg(*[F.abs(F.avg(f"{c}_dd")).alias(c) for c in cols])
         worst = ent.agg(F.max(F.greatest(*[F.col(c) for c in cols])) if len(cols) > 1 else F.max(cols[0])).first()[0]
         if worst is not None and worst <= tol:
-            return d.checkpoint()
+            return materialize(d, "demeaned")
     raise RegressionError(f"alternating demeaning did not converge within {max_sweeps} sweeps")
 
 
@@ -245,7 +246,7 @@ def fit_two_way(absorbed: DataFrame, y: str, xs: list[str], entity: str = ENTITY
     scored = absorbed.withColumn("_e", e).withColumn("_s0", F.col("_e"))
     for j, x in enumerate(kept, start=1):
         scored = scored.withColumn(f"_s{j}", (F.col(f"{x}_dd") + F.lit(float(xbar[j - 1]))) * F.col("_e"))
-    scored = scored.checkpoint()
+    scored = materialize(scored, "scored")
     tot = _sums(scored, {"ssr": F.sum(F.col("_e") * F.col("_e")), "tss": F.sum(F.col(f"{y}_dd") * F.col(f"{y}_dd"))})
     return PanelFit(
         names=kept, beta=beta, intercept=intercept, xbar=xbar, ybar=ybar, xtx_inv=xtx_inv, n=n, k=k,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattpanel.operators import quality as Q
 from wattpanel.plans import ingest, mart, stage
 from wattpanel.sources.landing import read_landed
-from wattpanel.sources.store import RunFolder, TableStore
+from wattpanel.sources.store import RunFolder, TableStore, materialize
 
 # Stored table of each warehouse layer, by the name used in reports.
 STORED_TABLES = {
@@ -102,6 +102,11 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame | None:
         return self.store.read(name) if self.store is not None else None
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialise a layer once (Parquet in the shared checkpoint folder):
+        later steps read it instead of re-running its plan, and the lineage stays short."""
+        return materialize(df, "warehouse")
+
     # ------------------------------------------------------------ landed sources
     @cached_property
     def facility_sheet(self) -> DataFrame:
@@ -126,24 +131,24 @@ class Warehouse:
 
     @cached_property
     def raw_facilities(self) -> DataFrame:
-        return ingest.raw_facilities(self.facility_lines, self.clock)
+        return self._cut(ingest.raw_facilities(self.facility_lines, self.clock))
 
     @cached_property
     def raw_retail(self) -> DataFrame:
-        return ingest.raw_retail(self.retail_pages, self.states, self.months)
+        return self._cut(ingest.raw_retail(self.retail_pages, self.states, self.months))
 
     @cached_property
     def raw_ops(self) -> DataFrame:
-        return ingest.raw_ops(self.ops_records, self.ops_pages)
+        return self._cut(ingest.raw_ops(self.ops_records, self.ops_pages))
 
     # ------------------------------------------------------------ stage
     @cached_property
     def stage_retail(self) -> DataFrame:
-        return stage.stage_retail(self.raw_retail, self._stored("stage/retail_state_month_sector"))
+        return self._cut(stage.stage_retail(self.raw_retail, self._stored("stage/retail_state_month_sector")))
 
     @cached_property
     def stage_ops(self) -> DataFrame:
-        return stage.stage_ops(self.raw_ops, self._stored("stage/ops_state_month_fuel"))
+        return self._cut(stage.stage_ops(self.raw_ops, self._stored("stage/ops_state_month_fuel")))
 
     @cached_property
     def best_fuel(self) -> DataFrame:
@@ -151,11 +156,11 @@ class Warehouse:
 
     @cached_property
     def generation_mix(self) -> DataFrame:
-        return stage.generation_mix(self.best_fuel)
+        return self._cut(stage.generation_mix(self.best_fuel))
 
     @cached_property
     def controls(self) -> DataFrame:
-        return stage.state_month_controls(self.best_fuel, self._stored("stage/ops_state_month_controls"))
+        return self._cut(stage.state_month_controls(self.best_fuel, self._stored("stage/ops_state_month_controls")))
 
     @cached_property
     def facilities_reported(self) -> DataFrame:
@@ -166,57 +171,59 @@ class Warehouse:
         """The facility stage after the reported merge and, when a current imputation run
         exists, the imputed merge."""
         if self.runs is None or self.results is None:
-            return self.facilities_reported
+            return self._cut(self.facilities_reported)
         from wattpanel.plans.impute import stage_facilities_imputed
 
-        return stage_facilities_imputed(self.raw_facilities, self.facilities_reported, self.runs, self.results, self.clock)
+        return self._cut(
+            stage_facilities_imputed(self.raw_facilities, self.facilities_reported, self.runs, self.results, self.clock)
+        )
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return stage.state_exposure(self.facilities, self.clock)
+        return self._cut(stage.state_exposure(self.facilities, self.clock))
 
     # ------------------------------------------------------------ mart
     @cached_property
     def dim_state(self) -> DataFrame:
-        return mart.dim_state(
+        return self._cut(mart.dim_state(
             [self.stage_retail, self.controls, self.exposure, self.facilities], self._stored("mart/dim_state")
-        )
+        ))
 
     @cached_property
     def dim_month(self) -> DataFrame:
-        return mart.dim_month([self.stage_retail, self.controls], self._stored("mart/dim_month"))
+        return self._cut(mart.dim_month([self.stage_retail, self.controls], self._stored("mart/dim_month")))
 
     @cached_property
     def dim_retail_sector(self) -> DataFrame:
-        return mart.dim_retail_sector(self.stage_retail, self.raw_retail, self._stored("mart/dim_retail_sector"))
+        return self._cut(mart.dim_retail_sector(self.stage_retail, self.raw_retail, self._stored("mart/dim_retail_sector")))
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
-        return mart.dim_fuel(self.spark, self._stored("mart/dim_fuel"))
+        return self._cut(mart.dim_fuel(self.spark, self._stored("mart/dim_fuel")))
 
     @cached_property
     def fact_retail_price(self) -> DataFrame:
-        return mart.fact_retail_price(
+        return self._cut(mart.fact_retail_price(
             self.stage_retail, self.dim_state, self.dim_month, self.dim_retail_sector,
             self._stored("mart/fact_retail_price"),
-        )
+        ))
 
     @cached_property
     def fact_dc_state(self) -> DataFrame:
-        return mart.fact_dc_state(self.exposure, self.dim_state, self._stored("mart/fact_dc_state"))
+        return self._cut(mart.fact_dc_state(self.exposure, self.dim_state, self._stored("mart/fact_dc_state")))
 
     @cached_property
     def fact_ops_fuel(self) -> DataFrame:
-        return mart.fact_ops_fuel(
+        return self._cut(mart.fact_ops_fuel(
             self.controls, self.dim_state, self.dim_month, self.dim_fuel, self._stored("mart/fact_ops_fuel")
-        )
+        ))
 
     @cached_property
     def panel(self) -> DataFrame:
-        return mart.analysis_panel(
+        return self._cut(mart.analysis_panel(
             self.dim_state, self.dim_month, self.dim_retail_sector, self.fact_retail_price,
             self.fact_dc_state, self.controls,
-        )
+        ))
 
     # ------------------------------------------------------------ natural-key views
     def retail_fact_by_code(self) -> DataFrame:
