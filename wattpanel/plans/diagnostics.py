@@ -10,16 +10,17 @@ from pyspark.sql.functions import pandas_udf
 from wattpanel.operators.stats import histogram, scalar_quantiles, with_global_index
 
 
-def _normal_quantiles(p: pd.Series) -> pd.Series:
-    from statistics import NormalDist
+def normal_quantile(col):
+    """Standard normal quantile (Arrow-batched pandas UDF; Spark SQL has no inverse normal CDF).
+    The function is a closure, so it ships to Python workers by value."""
 
-    inv = NormalDist().inv_cdf
-    return p.map(lambda v: inv(v) if v is not None and 0.0 < v < 1.0 else float("nan"))
+    def quantiles(p: pd.Series) -> pd.Series:
+        from statistics import NormalDist
 
+        inv = NormalDist().inv_cdf
+        return p.map(lambda v: inv(v) if v is not None and 0.0 < v < 1.0 else float("nan"))
 
-def normal_quantile(col):
-    """Standard normal quantile (Arrow-batched pandas UDF; Spark SQL has no inverse normal CDF)."""
-    return pandas_udf(_normal_quantiles, "double")(col)
+    return pandas_udf(quantiles, "double")(col)
 
 
 def residual_histogram(resid: DataFrame, bins: int = 40) -> DataFrame:
