@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattpanel.functions.text import col_of
+from wattpanel.functions.text import col_of, strip_ws
 
 # Name fragments that mark a renewable fuel.
 RENEWABLE_MARKERS = ["renewable", "wind", "solar", "hydro", "geothermal", "biomass"]
@@ -60,7 +60,7 @@ def size_class(mw: str | Column) -> Column:
 
 def reconciled_label(source_label: str | Column, derived_label: str | Column) -> Column:
     """Source label wins unless NULL, blank or containing 'unknown' in any case."""
-    s = F.trim(col_of(source_label))
+    s = strip_ws(col_of(source_label))
     bad = s.isNull() | (s == "") | F.lower(s).contains("unknown")
     return F.when(bad, col_of(derived_label)).otherwise(s)
 

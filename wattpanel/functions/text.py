@@ -28,9 +28,15 @@ def empty_to_null(c: str | Column) -> Column:
     return F.nullif(col_of(c), F.lit(""))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Trim white space of any kind from both ends; sources pad codes with spaces and
+    no-break spaces alike."""
+    return strip_ws(c)
+
+
 def clean_text(c: str | Column) -> Column:
     """Trim blanks; an empty result becomes NULL."""
-    return F.nullif(F.trim(col_of(c)), F.lit(""))
+    return F.nullif(trimmed(c), F.lit(""))
 
 
 def clean_code(c: str | Column) -> Column:
@@ -39,16 +45,16 @@ def clean_code(c: str | Column) -> Column:
 
 
 def is_two_letter_code(c: str | Column) -> Column:
-    return F.coalesce(F.trim(col_of(c)).rlike(TWO_LETTERS), F.lit(False))
+    return F.coalesce(trimmed(c).rlike(TWO_LETTERS), F.lit(False))
 
 
 def is_year_month(c: str | Column) -> Column:
-    return F.coalesce(F.trim(col_of(c)).rlike(YEAR_MONTH), F.lit(False))
+    return F.coalesce(trimmed(c).rlike(YEAR_MONTH), F.lit(False))
 
 
 def first_of_month(period: str | Column) -> Column:
     """'YYYY-MM' text to the first day of that month (NULL when the month number is invalid)."""
-    return F.try_to_date(F.concat(F.trim(col_of(period)), F.lit("-01")), "yyyy-MM-dd")
+    return F.try_to_date(F.concat(trimmed(period), F.lit("-01")), "yyyy-MM-dd")
 
 
 def year_month_text(d: str | Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattpanel.functions.text import trimmed
+
 from wattpanel.plans import ingest, mart, stage
 from wattpanel.plans.warehouse import Warehouse
 from wattpanel.sources.store import RunFolder, TableStore
@@ -123,8 +125,8 @@ def analysis_panel(spark: SparkSession, landing: str) -> DataFrame:
 def month_spine(spark: SparkSession, landing: str) -> DataFrame:
     """Every month between the earliest and latest valid raw retail period."""
     raw = build(spark, landing).raw_retail
-    months = raw.where(F.trim("period").rlike(r"^[0-9]{4}-[0-9]{2}\z")).select(
-        F.try_to_date(F.concat(F.trim("period"), F.lit("-01")), "yyyy-MM-dd").alias("month_date")
+    months = raw.where(trimmed("period").rlike(r"^[0-9]{4}-[0-9]{2}\z")).select(
+        F.try_to_date(F.concat(trimmed("period"), F.lit("-01")), "yyyy-MM-dd").alias("month_date")
     )
     return mart.month_spine(months.agg(F.min("month_date").alias("lo"), F.max("month_date").alias("hi")))
 

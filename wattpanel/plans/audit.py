@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.coerce import is_plain_number, lenient_number, strict_number
 from wattpanel.functions.hashing import row_hash
-from wattpanel.functions.text import clean_text, first_of_month, is_two_letter_code, is_year_month
+from wattpanel.functions.text import trimmed, clean_text, first_of_month, is_two_letter_code, is_year_month
 from wattpanel.plans import ingest
 from wattpanel.functions.classify import fuel_group
 
@@ -97,9 +97,9 @@ def retail_revision_log(pages: DataFrame) -> DataFrame:
     keyed = recs.where(
         is_two_letter_code("stateid") & is_year_month("period") & clean_text("sectorid").isNotNull()
     ).select(
-        F.upper(F.trim("stateid")).alias("state_code"),
+        F.upper(trimmed("stateid")).alias("state_code"),
         first_of_month("period").alias("month_date"),
-        F.upper(F.trim("sectorid")).alias("sector_code"),
+        F.upper(trimmed("sectorid")).alias("sector_code"),
         lenient_number("sales").alias("sales_mkwh"),
         "fetched_at", "page_id", "record_pos", "request_id",
     ).where(F.col("month_date").isNotNull())
@@ -124,13 +124,13 @@ def facility_change_history(sheet: DataFrame) -> DataFrame:
     """Each facility across exports: first and last listing, presence in the latest
     export, first export operating, first export with a reported MW, status changes."""
     lines = ingest.snake_case_columns(sheet).select(
-        F.lower(F.trim("facility_id")).alias("facility_key"), "source_file", "line_no", "status", "mw_high"
+        F.lower(trimmed("facility_id")).alias("facility_key"), "source_file", "line_no", "status", "mw_high"
     )
     per_export = lines.groupBy("facility_key", "source_file").agg(
         F.max_by(F.struct("status", "mw_high"), "line_no").alias("_last")
     ).select(
         "facility_key", "source_file",
-        F.lower(F.trim("_last.status")).alias("_status"),
+        F.lower(trimmed("_last.status")).alias("_status"),
         strict_number("_last.mw_high").isNotNull().alias("_has_mw"),
     )
     latest = sheet.agg(F.max("source_file")).first()[0]

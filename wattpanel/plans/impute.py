@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.classify import reconciled_label, reconciled_rank, size_class
 from wattpanel.functions.coerce import feature_number, strict_number
-from wattpanel.functions.text import clean_text, strip_ws
+from wattpanel.functions.text import trimmed, clean_text, strip_ws
 from wattpanel.operators.merge import merge, upsert
 from wattpanel.operators.stats import exact_quantiles, null_safe_join, scalar_quantiles
 from wattpanel.plans.stage import FACILITY_STAGE_COLUMNS, operating_facilities
@@ -59,7 +59,7 @@ def default_candidates(rounds_a: int = 8, rounds_b: int = 8) -> list[Candidate]:
 def feature_frame(lines: DataFrame) -> DataFrame:
     """Operating facilities (one per delivered id) with token-aware numeric features from
     delivered text, categorical features with an UNKNOWN bucket, and strict mw_high."""
-    ops = lines.where(F.upper(F.trim("status")) == "OPERATING")
+    ops = lines.where(F.upper(trimmed("status")) == "OPERATING")
     nums = [
         feature_number(F.col("facility_size_sq_ft") if c == "facility_size_sqft" else F.col(c)).alias(c)
         for c in NUM_FEATURES
@@ -81,7 +81,7 @@ def size_rank(raw: DataFrame) -> DataFrame:
 
 
 def is_operating(status: str | Column = "status") -> Column:
-    return F.lower(F.trim(F.col(status) if isinstance(status, str) else status)) == "operating"
+    return F.lower(trimmed(F.col(status) if isinstance(status, str) else status)) == "operating"
 
 
 def group_median_fill(raw: DataFrame) -> DataFrame:

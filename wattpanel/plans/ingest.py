@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.coerce import lenient_number, rounded_int, strict_number
 from wattpanel.functions.hashing import row_hash
 from wattpanel.functions.text import (
+    trimmed,
     empty_to_null,
     match_ignoring_underscores,
     redact_api_key,
@@ -102,7 +103,7 @@ def raw_retail(
     (period, stateid, sectorid) kept."""
     recs = retail_records(pages).where(F.col("period").between(months[0], months[1]))
     if states is not None:
-        recs = recs.where(F.trim("stateid").isin(list(states)))
+        recs = recs.where(trimmed("stateid").isin(list(states)))
     names = retail_raw_names()
     latest = keep_last(recs.drop("_r"), RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
     return latest.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.classify import fuel_group
-from wattpanel.functions.text import clean_text, first_of_month, is_two_letter_code, is_year_month
+from wattpanel.functions.text import trimmed, clean_text, first_of_month, is_two_letter_code, is_year_month
 from wattpanel.operators.dedupe import keep_largest, keep_last
 from wattpanel.operators.merge import merge, upsert
 from wattpanel.operators.stats import population_zscores
@@ -24,9 +24,9 @@ def valid_retail_rows(raw: DataFrame) -> DataFrame:
     return raw.where(
         is_two_letter_code("stateid") & is_year_month("period") & clean_text("sectorid").isNotNull()
     ).select(
-        F.upper(F.trim("stateid")).alias("state_code"),
+        F.upper(trimmed("stateid")).alias("state_code"),
         first_of_month("period").alias("month_date"),
-        F.upper(F.trim("sectorid")).alias("sector_code"),
+        F.upper(trimmed("sectorid")).alias("sector_code"),
         F.col("customers"),
         F.col("price").alias("price_cents_kwh"),
         F.col("revenue").alias("revenue_musd"),
@@ -57,10 +57,10 @@ def valid_ops_rows(raw: DataFrame) -> DataFrame:
     return raw.where(
         is_two_letter_code("location") & is_year_month("period") & clean_text("fueltypeid").isNotNull()
     ).select(
-        F.upper(F.trim("location")).alias("state_code"),
+        F.upper(trimmed("location")).alias("state_code"),
         first_of_month("period").alias("month_date"),
         clean_text("sectorid").alias("ops_sector_id"),
-        F.trim("fueltypeid").alias("fuel_code"),
+        trimmed("fueltypeid").alias("fuel_code"),
         clean_text("fueltypedescription").alias("fuel_name"),
         F.col("generation").alias("generation_thousand_mwh"),
         "cost",
@@ -80,7 +80,7 @@ def stage_ops(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
 def fuel_group_map(records: DataFrame) -> DataFrame:
     """Every delivered (trimmed code, trimmed name) with its fuel group."""
     pairs = records.select(
-        F.trim("fueltypeid").alias("fuel_code"), F.trim(F.col("fuel_type_description")).alias("fuel_name")
+        trimmed("fueltypeid").alias("fuel_code"), trimmed(F.col("fuel_type_description")).alias("fuel_name")
     ).distinct()
     return pairs.withColumn("fuel_group", fuel_group("fuel_code", "fuel_name"))
 
@@ -169,13 +169,13 @@ def operating_facilities(raw: DataFrame) -> DataFrame:
     """Operating raw facilities with a valid two-letter state and a non-blank id, their
     text trimmed; where trimmed ids coincide the later line (source_file, line_no) wins."""
     rows = raw.where(
-        (F.lower(F.trim("status")) == "operating")
+        (F.lower(trimmed("status")) == "operating")
         & is_two_letter_code("state")
         & clean_text("facility_id").isNotNull()
     ).select(
         clean_text("facility_id").alias("facility_id"),
         *[clean_text(c).alias(c) for c in FACILITY_FIELDS],
-        F.upper(F.trim("state")).alias("state_code"),
+        F.upper(trimmed("state")).alias("state_code"),
         "sizerank_numeric", "lat", "long", "facility_size_sqft", "mw_high",
         "source_file", "line_no",
     )
