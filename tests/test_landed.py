@@ -29,3 +29,14 @@ def test_stage_upsert_idempotent_and_panel_keys_unique(spark, data_dir):
     assert panel.groupBy("state_code", "month_date").count().where(F.col("count") > 1).count() == 0
     no_sales = F.col("res_sales_mkwh").isNull() | (F.col("res_sales_mkwh") == 0)
     assert panel.where(no_sales != F.col("dc_mw_per_res_mkwh").isNull()).count() == 0
+
+
+def test_single_shuffle_stage_equals_two_step(spark, data_dir):
+    from wattpanel.plans import ingest, stage
+    from wattpanel.sources.landing import read_landed
+
+    folder = os.path.join(data_dir, "sf0.001")
+    records, pages = read_landed(spark, folder, "ops_records"), read_landed(spark, folder, "ops_pages")
+    two_step = stage.stage_ops(ingest.raw_ops(records, pages))
+    direct = stage.stage_ops_from_delivered(records, pages)
+    assert two_step.exceptAll(direct).count() == 0 and direct.exceptAll(two_step).count() == 0

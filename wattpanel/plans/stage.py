@@ -77,6 +77,38 @@ def stage_ops(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
     return upsert(target, batch.select(*OPS_STAGE_COLUMNS), OPS_STAGE_KEY)
 
 
+def stage_ops_from_delivered(records: DataFrame, pages: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Staged operations straight from delivered records, with a single shuffle.
+
+    Equal to stage_ops(raw_ops(records, pages)): the staged key is a function of the
+    delivered key and both dedupes use the same order, so the latest record of a staged
+    key is always the latest of its delivered key too. Coercion runs after the shuffle."""
+    from wattpanel.functions.coerce import lenient_number
+    from wattpanel.plans.ingest import delivered_ops
+
+    d = delivered_ops(records, pages).where(
+        is_two_letter_code("location") & is_year_month("period") & clean_text("fueltypeid").isNotNull()
+    ).select(
+        F.upper(trimmed("location")).alias("state_code"),
+        first_of_month("period").alias("month_date"),
+        clean_text("sectorid").alias("ops_sector_id"),
+        trimmed("fueltypeid").alias("fuel_code"),
+        "fuel_type_description", "generation", "cost", "cost_units", "consumption_for_eg_btu",
+        "total_consumption_btu", "fetched_at", "page_id", "row_no",
+    ).where(F.col("month_date").isNotNull())
+    latest = keep_last(d, OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
+    batch = latest.select(
+        "state_code", "month_date", "ops_sector_id", "fuel_code",
+        clean_text("fuel_type_description").alias("fuel_name"),
+        lenient_number("generation").alias("generation_thousand_mwh"),
+        lenient_number("cost").alias("cost"),
+        clean_text("cost_units").alias("cost_units"),
+        lenient_number("consumption_for_eg_btu").alias("consumption_for_eg_btu"),
+        lenient_number("total_consumption_btu").alias("total_consumption_btu"),
+    )
+    return upsert(target, batch, OPS_STAGE_KEY)
+
+
 def fuel_group_map(records: DataFrame) -> DataFrame:
     """Every delivered (trimmed code, trimmed name) with its fuel group."""
     pairs = records.select(

@@ -103,8 +103,10 @@ class Warehouse:
         return self.store.read(name) if self.store is not None else None
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        """Materialise a layer once (Parquet in the shared checkpoint folder):
-        later steps read it instead of re-running its plan, and the lineage stays short."""
+        """Materialise a layer once (Parquet in the shared checkpoint folder): later steps
+        read it instead of re-running its plan, and the lineage stays short. Used for the
+        layers that several later steps read or that are expensive to rebuild; layers
+        read once stay lazy so Catalyst plans them together with their consumer."""
         return materialize(df, "warehouse")
 
     # ------------------------------------------------------------ landed sources
@@ -131,7 +133,7 @@ class Warehouse:
 
     @cached_property
     def raw_facilities(self) -> DataFrame:
-        return self._cut(ingest.raw_facilities(self.facility_lines, self.clock))
+        return ingest.raw_facilities(self.facility_lines, self.clock)
 
     @cached_property
     def raw_retail(self) -> DataFrame:
@@ -139,7 +141,7 @@ class Warehouse:
 
     @cached_property
     def raw_ops(self) -> DataFrame:
-        return self._cut(ingest.raw_ops(self.ops_records, self.ops_pages))
+        return ingest.raw_ops(self.ops_records, self.ops_pages)
 
     # ------------------------------------------------------------ stage
     @cached_property
@@ -148,7 +150,8 @@ class Warehouse:
 
     @cached_property
     def stage_ops(self) -> DataFrame:
-        return self._cut(stage.stage_ops(self.raw_ops, self._stored("stage/ops_state_month_fuel")))
+        stored = self._stored("stage/ops_state_month_fuel")
+        return self._cut(stage.stage_ops_from_delivered(self.ops_records, self.ops_pages, stored))
 
     @cached_property
     def best_fuel(self) -> DataFrame:
@@ -171,7 +174,7 @@ class Warehouse:
         """The facility stage after the reported merge and, when a current imputation run
         exists, the imputed merge."""
         if self.runs is None or self.results is None:
-            return self._cut(self.facilities_reported)
+            return self.facilities_reported
         from wattpanel.plans.impute import stage_facilities_imputed
 
         return self._cut(
@@ -199,7 +202,7 @@ class Warehouse:
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
-        return self._cut(mart.dim_fuel(self.spark, self._stored("mart/dim_fuel")))
+        return mart.dim_fuel(self.spark, self._stored("mart/dim_fuel"))
 
     @cached_property
     def fact_retail_price(self) -> DataFrame:
@@ -210,20 +213,20 @@ class Warehouse:
 
     @cached_property
     def fact_dc_state(self) -> DataFrame:
-        return self._cut(mart.fact_dc_state(self.exposure, self.dim_state, self._stored("mart/fact_dc_state")))
+        return mart.fact_dc_state(self.exposure, self.dim_state, self._stored("mart/fact_dc_state"))
 
     @cached_property
     def fact_ops_fuel(self) -> DataFrame:
-        return self._cut(mart.fact_ops_fuel(
+        return mart.fact_ops_fuel(
             self.controls, self.dim_state, self.dim_month, self.dim_fuel, self._stored("mart/fact_ops_fuel")
-        ))
+        )
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._cut(mart.analysis_panel(
+        return mart.analysis_panel(
             self.dim_state, self.dim_month, self.dim_retail_sector, self.fact_retail_price,
             self.fact_dc_state, self.controls,
-        ))
+        )
 
     # ------------------------------------------------------------ natural-key views
     def retail_fact_by_code(self) -> DataFrame:
