@@ -57,7 +57,11 @@ def run_upsert_stream(
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return store.read(table)
+    out = store.read(table)
+    if out is None:
+        empty = stream.sparkSession.createDataFrame([], stream.schema)
+        return prepare(empty, -1)
+    return out
 
 
 OPS_ORDER = ["fetched_at", "page_id", "row_no"]
@@ -75,7 +79,7 @@ def ops_stream_upsert(spark: SparkSession, records: DataFrame, pages: DataFrame,
         return stage.valid_ops_rows(raw).select(*stage.OPS_STAGE_COLUMNS, *OPS_ORDER)
 
     out = run_upsert_stream(records, store, table, stage.OPS_STAGE_KEY, OPS_ORDER, checkpoint, prepare)
-    return out.select(*stage.OPS_STAGE_COLUMNS) if out is not None else None
+    return out.select(*stage.OPS_STAGE_COLUMNS)
 
 
 def retail_stream_upsert(spark: SparkSession, pages: DataFrame, store: TableStore, checkpoint: str,
@@ -100,7 +104,7 @@ def retail_stream_upsert(spark: SparkSession, pages: DataFrame, store: TableStor
         return stage.valid_retail_rows(raw).select(*stage.RETAIL_STAGE_COLUMNS, *RETAIL_ORDER)
 
     out = run_upsert_stream(pages, store, table, stage.RETAIL_STAGE_KEY, RETAIL_ORDER, checkpoint, prepare)
-    return out.select(*stage.RETAIL_STAGE_COLUMNS) if out is not None else None
+    return out.select(*stage.RETAIL_STAGE_COLUMNS)
 
 
 FACILITY_STREAM_COLUMNS = ["facility_id", "state", "status", "mw_high", "facility_size_sqft", "source_ref", "source_row_hash"]
@@ -115,4 +119,4 @@ def facility_stream_merge(spark: SparkSession, sheet: DataFrame, store: TableSto
         return ingest.raw_facilities(ingest.latest_facility_lines(batch), F.current_timestamp())
 
     out = run_upsert_stream(sheet, store, table, ["facility_id"], FACILITY_ORDER, checkpoint, prepare)
-    return out.select(*FACILITY_STREAM_COLUMNS) if out is not None else None
+    return out.select(*FACILITY_STREAM_COLUMNS)
