@@ -32,3 +32,25 @@ def test_ops_stream_any_order_and_restart(spark, data_dir):
                   .option("recursiveFileLookup", True).parquet(landing))
         got = upserts.ops_stream_upsert(spark, stream, pages, store, ck)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_retail_stream_quarantines_bad_pages(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    pages = read_landed(spark, folder, "retail_pages")
+    expected = stage.stage_retail(ingest.raw_retail(pages))
+    # An invented page with a cut-off body, landed with status 200.
+    broken = pages.limit(1).withColumn("page_id", F.lit(-1).cast("long")).withColumn(
+        "http_status", F.lit(200)
+    ).withColumn("body", F.lit('{"response": {"total": 3, "data": [{"period": "2024'))
+    landing = tempfile.mkdtemp(prefix="retail-landing-")
+    pages.orderBy(F.desc("fetched_at")).write.parquet(os.path.join(landing, "retail_pages_a.parquet"))
+    broken.write.parquet(os.path.join(landing, "retail_pages_b.parquet"))
+    root = tempfile.mkdtemp(prefix="retail-store-")
+    store = TableStore(spark, root)
+    stream = (spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(landing))
+    got = upserts.retail_stream_upsert(spark, stream, store, os.path.join(root, "_ck"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    quarantined = {r.page_id: r.reason for r in store.read("stream/retail_quarantine").collect()}
+    failed = {r.page_id for r in pages.where("http_status <> 200").collect()}
+    assert quarantined[-1] == "unparseable" and failed <= set(quarantined)
