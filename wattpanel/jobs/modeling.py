@@ -15,7 +15,7 @@ from wattpanel.operators.stats import scalar_quantiles, summarize
 from wattpanel.plans import diagnostics as D
 from wattpanel.plans import regression as R
 from wattpanel.plans.warehouse import Warehouse
-from wattpanel.sources.store import RunFolder
+from wattpanel.sources.store import RunFolder, materialize
 
 COVARIANCE_SPECS = [
     ("robust", "robust"),
@@ -38,7 +38,8 @@ class Model:
 
     @cached_property
     def sample(self) -> DataFrame:
-        df = R.regression_sample(self.warehouse.panel)
+        panel = materialize(self.warehouse.panel, "panel")
+        df = R.regression_sample(panel)
         path = self.run.snapshot(df, "regression_sample")
         sample = self.spark.read.parquet(path)
         R.require_within_variation(sample)
