@@ -9,7 +9,9 @@ posting at all.
 
 Large groups of near copies don't give all their pairs. Equal sets count once. Then each set is
 compared with the best one among those it shares prefix n-grams with, which joins most of a group, and
-only pairs across the groups found so far are looked up, counted and compared.
+only pairs across the groups found so far are looked up, counted and compared. Each set carries a
+parity bitmap of its n-grams: bits that differ between two sets bound their overlap from above, so
+most pairs that only share a common passage never leave the lookup.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from wattpanel.sources.store import materialize
 
 #: Reading a posting costs 1, comparing a candidate this much.
 COMPARE_COST = 4
+_BITMAP = [f"bits{k}" for k in range(8)]
 _COUNTS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 1024, 4096, 16384])
 
 
@@ -92,8 +95,11 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     def post(batches):
         for batch in batches:
             out = {k: [] for k in ("gram", "row", "matches")}
+            bitmaps = np.zeros((batch.num_rows, len(_BITMAP)), np.int64)
             for row, (n, grams, classes) in enumerate(zip(*(batch.column(k).to_pylist() for k in ("n", "grams", "classes")), strict=True)):
                 grams, documents = np.frombuffer(grams, np.int64), 2 ** ((np.frombuffer(classes, np.uint8) - 1.0) / 4)
+                parity = (np.bincount(grams & (64 * len(_BITMAP) - 1), minlength=64 * len(_BITMAP)) & 1).astype(np.uint8)
+                bitmaps[row] = np.packbits(parity).view(np.int64)
                 least = -(-percent * n // 100)
                 matches = np.arange(1, least + 1)
                 read = np.cumsum(documents)[len(grams) - least + matches - 1]
@@ -105,10 +111,12 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
             if out["row"]:
                 row = pa.array(np.concatenate(out["row"]))
                 own = {k: batch.column(k).take(row) for k in ("set_key", "n", "shared")}
+                own |= {k: bitmaps[row, i] for i, k in enumerate(_BITMAP)}
                 yield pa.RecordBatch.from_pydict({"gram": np.concatenate(out["gram"]), **own, "matches": np.concatenate(out["matches"])})
 
     rows = sets.select("set_key", "n", F.expr("cast(octet_length(grams) div 8 as long)").alias("shared"), "grams", "classes")
-    return rows.mapInArrow(post, "gram long, set_key binary, n long, shared long, matches long")
+    bits = ", ".join(f"{k} long" for k in _BITMAP)
+    return rows.mapInArrow(post, f"gram long, set_key binary, n long, shared long, {bits}, matches long")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,23 +156,28 @@ def group_similar_documents(
     best = postings.groupBy("gram").agg(F.max(rank).alias("best"), F.count("*").alias("sets")).where("sets > 1")
     votes = postings.join(best, "gram").where("set_key != best.set_key").groupBy("set_key", "best").count()
     pairs = votes.groupBy(F.col("set_key").alias("a")).agg(F.max_by("best.set_key", F.struct("count", "best")).alias("b"))
-    first_links = materialize(_links(pairs, sets, percent), "first-links")
 
     # what is left: pairs that share enough prefix n-grams and aren't in one group yet
-    groups = connected_components(first_links)
+    groups = connected_components(_links(pairs, sets, percent))
     grouped = postings.join(groups.withColumnRenamed("a", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     mixed = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", rank).alias("main")).where("low != high")
     members = grouped.join(mixed.select("gram", "main"), "gram")
-    others = members.where("root != main").select("gram", *(F.col(k).alias(f"{k}_2") for k in ("set_key", "n", "shared", "matches", "root")))
-    enough = f"least(shared, shared_2) * {100 + percent} >= {percent} * (n + n_2)"
+    others = members.where("root != main").select("gram", *(F.col(k).alias(f"{k}_2") for k in ("set_key", "n", "shared", *_BITMAP, "matches", "root")))
+    differ = " + ".join(f"bit_count({k} ^ {k}_2)" for k in _BITMAP)
+    most = f"least(shared, shared_2, (shared + shared_2 - ({differ})) div 2)"
+    enough = f"{most} * {100 + percent} >= {percent} * (n + n_2)"
     once = "(root = main or set_key < set_key_2)"
     found = members.join(others, "gram").where(f"root != root_2 and {once} and {enough}")
     pairs = found.groupBy(F.least("set_key", "set_key_2").alias("a"), F.greatest("set_key", "set_key_2").alias("b")).agg(
-        F.count("*").alias("common"), F.min(F.least("matches", "matches_2")).alias("least")).where("common >= least")
-    links = first_links.union(_links(pairs.select("a", "b"), sets, percent))
+        F.count("*").alias("common"), F.min(F.least("matches", "matches_2")).alias("least"),
+        F.min(F.struct("root", "root_2")).alias("roots")).where("common >= least")
+    joined = pairs.join(_links(pairs.select("a", "b"), sets, percent), ["a", "b"], "left_semi")
+    merged = connected_components(joined.select(F.col("roots.root").alias("a"), F.col("roots.root_2").alias("b")))
 
-    roots = sets.select("set_key", "first_id").join(connected_components(links).withColumnRenamed("a", "set_key"), "set_key", "left")
+    roots = sets.select("set_key", "first_id").join(groups.withColumnRenamed("a", "set_key"), "set_key", "left")
     roots = roots.withColumn("root", F.coalesce("root", "set_key"))
+    roots = roots.join(merged.select(F.col("a").alias("root"), F.col("root").alias("top")), "root", "left")
+    roots = roots.select("set_key", "first_id", F.coalesce("top", "root").alias("root"))
     least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = roots.join(least, "root").select("set_key", "component_id")
     return documents.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(component, "set_key", "left").select(
