@@ -38,14 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
-def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
+def materialize(df: DataFrame, name: str = "layer", compression: str = "snappy") -> DataFrame:
     """Compute `df` once into Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint but runs the plan a single time,
     and the read-back carries file statistics that adaptive execution can use."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/wattpanel-layers/{name}-{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").option("compression", compression).parquet(path)
     return spark.read.parquet(path)
 
 
