@@ -6,10 +6,16 @@ The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattpanel.llm.decontamination import find_benchmark_passages
+from wattpanel.llm.language_id import identify_language, train_language_model
+from wattpanel.llm.licences import find_licences
 from wattpanel.llm.ngram_join import group_similar_documents
+from wattpanel.llm.packing import pack_documents
 from wattpanel.llm.repeated_passages import remove_repeated_passages
 
 
@@ -28,3 +34,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(spaced)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; those whose id has a CRC-32 of 2 modulo 4 are held out of the training."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train_language_model(documents.where(~held_out))
+    read = identify_language(documents.select("doc_id", "text"), model)
+    return read.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents in sequences of 4,096 tokens, with a checksum of each piece's ids.
+
+    `tokenizers` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(_table(spark, folder, "documents"), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds a passage of."""
+    return find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents that reads like a licence notice, with the licence it names."""
+    return find_licences(_table(spark, folder, "documents"))
