@@ -12,14 +12,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text in a chunk, and of text behind the keys of a slot.
-CHUNK_BYTES = 8 << 20
-SLOT_BYTES = 12 << 20
+CHUNK_BYTES = 4 << 20
+SLOT_BYTES = 6 << 20
 _QUANTILES = 4096
 CHUNK = "_corpus_chunk"
 
@@ -34,6 +33,8 @@ def with_chunks(docs: DataFrame, id_col: str, size: int, chunk_bytes: int = CHUN
 
     At most 4,096 quantiles of the id are taken; within two of them chunks are dealt evenly.
     Rows without an id come last."""
+    from pyspark.ml.feature import Bucketizer  # here, as workers import this module and need their memory
+
     count = size // chunk_bytes + 1
     intervals = min(count, _QUANTILES)
     if count == 1:

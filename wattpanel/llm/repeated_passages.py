@@ -74,7 +74,7 @@ def _group_prefixes(sums: list[np.ndarray], limit: int) -> tuple[list[np.ndarray
 
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13,
-    chunk_bytes: int = corpus.CHUNK_BYTES, slot_words: int = 2_000_000,
+    chunk_bytes: int = corpus.CHUNK_BYTES, slot_words: int = 1_000_000,
 ) -> DataFrame:
     """Remove every word in a run of `window` words that also starts in a document with a smaller id.
 

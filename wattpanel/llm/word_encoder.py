@@ -11,7 +11,7 @@ from wattpanel.llm.words import SPACE, word_hashes
 
 _U = np.uint64
 _SLOTS = 1 << 20
-_POOL = 1 << 24
+_POOL = 1 << 22
 # What a byte can be for the cuts between words: white space, an ASCII letter, or ASCII punctuation
 # other than the apostrophe, which may belong to the letters after it. All else is never cut.
 _KIND = np.full(256, 3, np.uint8)
