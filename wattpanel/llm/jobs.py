@@ -17,6 +17,12 @@ from wattpanel.llm.licences import find_licences
 from wattpanel.llm.ngram_join import group_similar_documents
 from wattpanel.llm.packing import pack_documents
 from wattpanel.llm.repeated_passages import remove_repeated_passages
+from wattpanel.llm.token_counts import count_section_tokens
+from wattpanel.llm.topk_search import top_k_products
+from wattpanel.llm.url_filter import judge_urls
+
+#: Sections of hosts that are always taken or left.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +68,22 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents that reads like a licence notice, with the licence it names."""
     return find_licences(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others, in 64ths rounded down."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    rows = _table(spark, folder, "embeddings").where(finite)
+    vectors = rows.select(F.col("vec_id").alias("id"), F.expr("transform(embedding, x -> cast(floor(64 * cast(x as double)) as long))").alias("vector"))
+    return top_k_products(vectors, vectors.where("id % 20 = 0"), 20)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that fits its URL, and whether to take or to block it."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def section_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every line of all documents; `tokenizers` is the folder of rank files, by default TOKENIZER_DIR."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return count_section_tokens(_table(spark, folder, "documents"), path)
