@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattpanel.sources.store import materialize
+
 #: Words in the names of sites that are not wanted as training text.
 UNWANTED = ["adult", "ads", "bet", "bets", "betting", "bingo", "casino", "cheap", "escort", "jackpot", "loan", "loans", "nude",
             "pills", "poker", "porn", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "warez", "win", "xxx"]
@@ -40,11 +42,24 @@ def fitting_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> Co
     return fits
 
 
-def word_counts(pages: DataFrame, html_col: str, size: int = VOCABULARY) -> dict[str, int]:
-    """The `size` most frequent words in the text of all pages; a bounded table for every worker."""
+def most_frequent(words: DataFrame, size: int = VOCABULARY) -> DataFrame:
+    """The rows (word, n, ...) with the largest `n`, at most about `size` of them.
+
+    Words of one count stay or go together, so only the number of words at each count is sorted."""
+    words = materialize(words, "words")
+    least, taken = 1, 0
+    for n, many in words.groupBy("n").count().orderBy(F.desc("n")).limit(size).collect():
+        if taken and taken + many > size:
+            break
+        least, taken = n, taken + many
+    return words.where(F.col("n") >= least)
+
+
+def word_counts(pages: DataFrame, html_col: str) -> dict[str, int]:
+    """The most frequent words in the text of all pages; a bounded table for every worker."""
     text = F.regexp_replace(F.lower(F.col(html_col)), "(?s)<(script|style).*?</\\1>|<[^>]*>", " ")
     words = pages.select(F.explode(F.split(text, "[^\\p{L}]+")).alias("word")).where("length(word) between 1 and 30")
-    return {r["word"]: r["n"] for r in words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()}
+    return {r["word"]: r["n"] for r in most_frequent(words.groupBy("word").agg(F.count("*").alias("n"))).collect()}
 
 
 def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
@@ -85,7 +100,7 @@ def judge_urls(
 
     seen = ruled.where("fits is not null").select(F.explode(words("host", "path")).alias("word"), "fits.verdict")
     seen = seen.groupBy("word").agg(F.count_if(F.col("verdict") == "block").alias("block"), F.count("*").alias("n"))
-    known = {r["word"]: (r["block"], r["n"] - r["block"]) for r in seen.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
+    known = {r["word"]: (r["block"], r["n"] - r["block"]) for r in most_frequent(seen).collect()}
     blocked = sum(b for b, _ in known.values())
     known |= {w: (known.get(w, (0, 0))[0] + max(1.0, UNWANTED_SHARE * blocked), known.get(w, (0, 0))[1]) for w in UNWANTED}
     blocked, allowed = (sum(v[k] for v in known.values()) + len(known) for k in (0, 1))
