@@ -85,3 +85,17 @@ def test_reported_merge_and_exposure(spark):
     exp = stage.state_exposure(staged).first()
     assert (exp.state_code, exp.dc_count, exp.total_mw, exp.total_sqft) == ("VA", 2, 41.0, 1000.0)
     assert exp.mw_per_100k_sqft == pytest.approx(41.0 / 1000.0 * 100000)
+
+
+def test_json_numbers_keep_their_text(spark):
+    from wattpanel.plans.ingest import quoted_numbers
+
+    rows = [('{"a": [10.0, -0.10, 1e3], "b\\"7": "12.50 x", "c":12.50}',), ("7",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "body string").select(quoted_numbers("body")).collect()]
+    assert got == ['{"a": ["10.0", "-0.10", "1e3"], "b\\"7": "12.50 x", "c":"12.50"}', '"7"']
+
+
+def test_numbers_beyond_a_double_are_null(spark):
+    from wattpanel.functions.coerce import strict_number
+
+    assert spark.createDataFrame([("1e999",)], "x string").select(strict_number("x")).first()[0] is None

@@ -54,3 +54,14 @@ def test_retail_stream_quarantines_bad_pages(spark, data_dir):
     quarantined = {r.page_id: r.reason for r in store.read("stream/retail_quarantine").collect()}
     failed = {r.page_id for r in pages.where("http_status <> 200").collect()}
     assert quarantined[-1] == "unparseable" and failed <= set(quarantined)
+
+
+def test_jobs_read_files_and_folders_and_resume(spark, data_dir, tmp_path):
+    from wattpanel.jobs import streaming, warehouse
+
+    spark.read.parquet(f"{data_dir}/sf0.001/retail_pages.parquet").repartition(2).write.parquet(f"{tmp_path}/retail_pages.parquet")
+    want = warehouse.stage_retail(spark, str(tmp_path)).count()
+    assert want > 0
+    assert streaming.retail_stream_upsert(spark, str(tmp_path)).count() == want
+    assert streaming.retail_stream_upsert(spark, str(tmp_path)).count() == want
+    assert streaming.retail_stream_upsert(spark, f"{data_dir}/sf0.001").count() == want

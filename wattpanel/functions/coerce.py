@@ -16,7 +16,8 @@ NULL_TOKENS = ["na", "n/a", "nan", "none", "null", "unknown"]
 
 
 def _as_double_if(s: Column, pattern: str) -> Column:
-    return F.when(s.rlike(pattern), s.try_cast("double"))
+    """The number, unless the text is none or its value is beyond a double ('1e999')."""
+    return F.when(s.rlike(pattern), finite_or_null(s.try_cast("double")))
 
 
 def strict_number(c: str | Column) -> Column:

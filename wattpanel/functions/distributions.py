@@ -1,7 +1,6 @@
-"""Student t, F and normal distribution functions for inference on small result vectors.
+"""Student t, F and normal distribution functions for a few test statistics.
 
-SciPy is not assumed; the regularized incomplete beta function is evaluated with the
-modified Lentz continued fraction (Press et al., Numerical Recipes, section 6.4).
+Spark ships Apache Commons Math on its class path; the session's JVM evaluates them.
 """
 
 from __future__ import annotations
@@ -9,86 +8,33 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-_EPS = 1e-16
-_TINY = 1e-300
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+from pyspark.sql import SparkSession
+
+
+def _math3():
+    return SparkSession.builder.getOrCreate().sparkContext._jvm.org.apache.commons.math3
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _beta_cf(b, a, 1.0 - x) / b
+    return _math3().special.Beta.regularizedBeta(float(min(1.0, max(0.0, x))), float(a), float(b))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """P(|T| > |t|) for Student's t with df degrees of freedom."""
-    if t is None or math.isnan(t):
-        return float("nan")
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def t_cdf(t: float, df: float) -> float:
-    p = 0.5 * t_two_sided_p(t, df)
-    return 1.0 - p if t >= 0 else p
+    return math.nan if t is None or math.isnan(t) else betainc(df / 2, 0.5, df / (df + t * t))
 
 
 def t_ppf(q: float, df: float) -> float:
-    """Quantile of Student's t by bisection on the CDF (to double precision)."""
-    if q == 0.5:
-        return 0.0
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > q:
-        lo *= 2.0
-    while t_cdf(hi, df) < q:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < q:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, abs(mid)):
-            break
-    return 0.5 * (lo + hi)
+    """Quantile of Student's t."""
+    return _math3().distribution.TDistribution(float(df), 1e-14).inverseCumulativeProbability(float(q))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
     """P(F > f) for the F distribution with (d1, d2) degrees of freedom."""
     if f is None or math.isnan(f):
-        return float("nan")
-    if f <= 0:
-        return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+        return math.nan
+    return betainc(d2 / 2, d1 / 2, d2 / (d2 + d1 * max(0.0, f)))
 
 
 def norm_ppf(p: float) -> float:

@@ -96,8 +96,9 @@ def regression_sample(spark: SparkSession, landing: str) -> DataFrame:
 
 def within_variation_check(spark: SparkSession, landing: str) -> DataFrame:
     """Per state: rows, exposure standard deviation and whether it varies."""
-    sample = R.regression_sample(Warehouse(spark, landing).panel)
-    out = R.within_variation(sample)
+    panel = Warehouse(spark, landing).panel
+    sample = panel.join(R.regression_sample(panel).select(R.ENTITY, R.TIME), [R.ENTITY, R.TIME], "left_semi")
+    out = R.within_variation(sample, R.EXPOSURE)
     if out.where("varies").isEmpty():
         raise R.RegressionError("exposure varies within no state")
     return out
@@ -205,14 +206,14 @@ def effect_test(spark: SparkSession, landing: str, alpha: float = 0.05) -> DataF
     if not row:
         raise R.RegressionError("exposure_w was absorbed")
     _, beta, se, t, p, lo, hi = row[0]
-    p1 = p / 2 if beta >= 0 else 1 - p / 2
+    p1 = None if p is None else p / 2 if beta >= 0 else 1 - p / 2
     q = scalar_quantiles(m.sample, "exposure_w", {"p25": 0.25, "p75": 0.75})
     dx = q["p75"] - q["p25"]
     counts = m.sample.agg(F.count(F.lit(1)), F.count_distinct("state_code"), F.count_distinct("month_date")).first()
     result = {
         "beta": beta, "std_err": se, "t_stat": t, "p_two_sided": p, "p_one_sided": p1,
-        "reject_h0": bool(beta > 0 and p1 < alpha), "exposure_p25": q["p25"], "exposure_p75": q["p75"],
-        "delta_x": dx, "delta_price": beta * dx, "delta_ci_low": lo * dx, "delta_ci_high": hi * dx,
+        "reject_h0": None if p1 is None else bool(beta > 0 and p1 < alpha), "exposure_p25": q["p25"], "exposure_p75": q["p75"],
+        "delta_x": dx, "delta_price": beta * dx, "delta_ci_low": None if lo is None else lo * dx, "delta_ci_high": None if hi is None else hi * dx,
         "nobs": int(counts[0]), "states": int(counts[1]), "months": int(counts[2]),
     }
     m.run.json("hypothesis_test.json", result)

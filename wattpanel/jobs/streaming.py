@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,34 +12,34 @@ from wattpanel.streaming import upserts
 
 
 def _stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Files of one landed table as they appear in the landing folder (one file per trigger)."""
+    """Files of one landed table as they appear (one file per trigger).
+
+    The brackets make the path a pattern, which may fit one Parquet file or a folder of them."""
     schema = read_landed(spark, landing, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(landing.rstrip("/"))
-    )
+    path = f"{landing.rstrip('/')}/{name}.[p]arquet"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
-def _store(spark: SparkSession, name: str) -> tuple[TableStore, str]:
-    root = f"{store_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:10]}"
+def _store(spark: SparkSession, landing: str, name: str) -> tuple[TableStore, str]:
+    """One store and one checkpoint per landing folder, so that a later call goes on where the last one stopped."""
+    folder = hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{store_root(spark).rstrip('/')}/{name}-{folder}"
     return TableStore(spark, root), f"{root}/_stream_checkpoint"
 
 
 def ops_stream_upsert(spark: SparkSession, landing: str) -> DataFrame:
     """Staged operations kept current from the operations record stream."""
-    store, ck = _store(spark, "ops-stream")
+    store, ck = _store(spark, landing, "ops-stream")
     return upserts.ops_stream_upsert(spark, _stream(spark, landing, "ops_records"), read_landed(spark, landing, "ops_pages"), store, ck)
 
 
 def retail_stream_upsert(spark: SparkSession, landing: str) -> DataFrame:
     """Staged retail kept current from the retail page stream."""
-    store, ck = _store(spark, "retail-stream")
+    store, ck = _store(spark, landing, "retail-stream")
     return upserts.retail_stream_upsert(spark, _stream(spark, landing, "retail_pages"), store, ck)
 
 
 def facility_stream_merge(spark: SparkSession, landing: str) -> DataFrame:
     """Raw facilities kept current from the export line stream."""
-    store, ck = _store(spark, "facility-stream")
+    store, ck = _store(spark, landing, "facility-stream")
     return upserts.facility_stream_merge(spark, _stream(spark, landing, "facility_sheet"), store, ck)

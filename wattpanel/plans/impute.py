@@ -329,11 +329,11 @@ def stage_facilities_imputed(raw: DataFrame, staged: DataFrame, runs: DataFrame,
     """Merge operating facilities without reported MW using the current run's values;
     a stored 'reported' row is never overwritten. Returns the whole stage table."""
     cur = current_results(runs, results).select(
-        clean_text("facility_id").alias("facility_id"), "mw_imputed", "algorithm", "params"
-    ).dropDuplicates(["facility_id"])
-    facilities = operating_facilities(raw).where(F.col("mw_high").isNull())
+        F.col("facility_id").alias("delivered_id"), "mw_imputed", "algorithm", "params"
+    )
+    facilities = operating_facilities(raw.where("mw_high is null"))
     label = F.concat(F.col("algorithm"), F.lit("("), F.coalesce(F.get_json_object("params", "$.k"), F.lit("?")), F.lit(")"))
-    batch = facilities.join(cur, "facility_id").select(
+    batch = facilities.join(cur, "delivered_id").select(
         "facility_id", "name", "state_code", "county", "city", "status", "status_detail", "sizerank",
         "sizerank_numeric", "lat", "long", "facility_size_sqft",
         F.lit(None).cast("double").alias("mw_reported"),

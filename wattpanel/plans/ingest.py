@@ -50,13 +50,23 @@ def _json_path(field: str) -> str:
     return f'$["{field}"]'
 
 
+# What stands before a bare JSON number: other signs and whole strings; then the number itself.
+_BARE_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quoted_numbers(body: str) -> Column:
+    """JSON text with every number written as a string of the same characters."""
+    return F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+
+
 def good_pages(pages: DataFrame) -> DataFrame:
     """Pages fetched with status 200, one row per page_id, body parsed into a VARIANT.
 
-    VARIANT keeps every JSON number's decimal text, which the row hash needs."""
+    The row hash needs numbers as delivered, but parsers turn 12.50 into 12.5, so numbers are
+    put in quotes first. A page whose data is no array has none."""
     ok = pages.where(F.col("http_status") == 200).dropDuplicates(["page_id"])
-    return ok.withColumn("_v", F.try_parse_json("body")).withColumn(
-        "_data", F.expr("variant_get(_v, '$.response.data', 'array<variant>')")
+    return ok.withColumn("_v", F.try_parse_json(quoted_numbers("body"))).withColumn(
+        "_data", F.expr("try_variant_get(_v, '$.response.data', 'array<variant>')")
     )
 
 
@@ -65,7 +75,7 @@ def page_parse_report(pages: DataFrame) -> DataFrame:
     return (
         good_pages(pages)
         .where(F.col("_data").isNull())
-        .select("page_id", "request_id", "fetched_at", F.substring("body", 1, 200).alias("body_start"))
+        .select("page_id", "request_id", "fetched_at", "body")
     )
 
 

@@ -212,7 +212,8 @@ def fit_two_way(absorbed: DataFrame, y: str, xs: list[str], entity: str = ENTITY
     kept, dropped = [], []
     for x in xs:
         ss_dd = s[f"p_{x}_{x}"]
-        if ss_dd <= absorbed_tol * max(1.0, s[f"v_{x}"] * n):
+        rounding = 1e-26 * n * s[f"m_{x}"] ** 2
+        if ss_dd <= absorbed_tol * s[f"v_{x}"] * n + rounding:
             dropped.append(x)
         else:
             kept.append(x)
@@ -222,9 +223,11 @@ def fit_two_way(absorbed: DataFrame, y: str, xs: list[str], entity: str = ENTITY
 
     sxx = np.array([[p(a, b) for b in kept] for a in kept]).reshape(len(kept), len(kept))
     sxy = np.array([p(a, y) for a in kept])
-    if kept and np.linalg.matrix_rank(sxx, tol=1e-10 * max(1.0, np.abs(sxx).max())) < len(kept):
+    unit = np.sqrt(np.diag(sxx))  # all that follows is worked out in each regressor's own unit
+    scaled = sxx / np.outer(unit, unit)
+    if kept and np.linalg.matrix_rank(scaled, tol=1e-10) < len(kept):
         raise RegressionError("regressors are linearly dependent after absorbing the effects")
-    beta = np.linalg.solve(sxx, sxy) if kept else np.zeros(0)
+    beta = np.linalg.solve(scaled, sxy / unit) / unit if kept else np.zeros(0)
     xbar = np.array([s[f"m_{x}"] for x in kept])
     ybar = s[f"m_{y}"]
     intercept = float(ybar - xbar @ beta)
@@ -238,7 +241,8 @@ def fit_two_way(absorbed: DataFrame, y: str, xs: list[str], entity: str = ENTITY
     xtx[0, 0] = n
     xtx[0, 1:] = xtx[1:, 0] = sx + n * xbar
     xtx[1:, 1:] = sxx + np.outer(xbar, sx) + np.outer(sx, xbar) + n * np.outer(xbar, xbar)
-    xtx_inv = np.linalg.inv(xtx)
+    unit = np.sqrt(np.diag(xtx))
+    xtx_inv = np.linalg.inv(xtx / np.outer(unit, unit)) / np.outer(unit, unit)
 
     e = F.col(f"{y}_dd")
     for b, x in zip(beta, kept):

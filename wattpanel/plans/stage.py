@@ -205,7 +205,7 @@ def operating_facilities(raw: DataFrame) -> DataFrame:
         & is_two_letter_code("state")
         & clean_text("facility_id").isNotNull()
     ).select(
-        clean_text("facility_id").alias("facility_id"),
+        clean_text("facility_id").alias("facility_id"), F.col("facility_id").alias("delivered_id"),
         *[clean_text(c).alias(c) for c in FACILITY_FIELDS],
         F.upper(trimmed("state")).alias("state_code"),
         "sizerank_numeric", "lat", "long", "facility_size_sqft", "mw_high",
@@ -215,7 +215,7 @@ def operating_facilities(raw: DataFrame) -> DataFrame:
 
 
 def reported_batch(raw: DataFrame, clock: Column) -> DataFrame:
-    rows = operating_facilities(raw).where(F.col("mw_high").isNotNull())
+    rows = operating_facilities(raw.where("mw_high is not null"))  # a later line without MW doesn't hide a reported one
     return rows.select(
         "facility_id", "name", "state_code", "county", "city", "status", "status_detail", "sizerank",
         "sizerank_numeric", "lat", "long", "facility_size_sqft",

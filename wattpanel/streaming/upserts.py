@@ -90,7 +90,7 @@ def retail_stream_upsert(spark: SparkSession, pages: DataFrame, store: TableStor
 
     def prepare(batch: DataFrame, _bid: int) -> DataFrame:
         parsed = batch.withColumn("_v", F.try_parse_json("body")).withColumn(
-            "_data", F.expr("variant_get(_v, '$.response.data', 'array<variant>')")
+            "_data", F.expr("try_variant_get(_v, '$.response.data', 'array<variant>')")
         )
         bad = parsed.where((F.col("http_status") != 200) | F.col("_data").isNull()).select(
             "page_id", "request_id", "http_status", "fetched_at",
