@@ -121,3 +121,11 @@ def test_golden_inference():
 
     assert -n / 2 * (math.log(2 * math.pi) + math.log(ssr / n) + 1) == pytest.approx(-2451.9, abs=0.05)
     assert n - 7 - 50 - 33 == 1581
+
+
+@pytest.mark.parametrize("factor", [1e-9, 1e9])
+def test_unit_of_a_regressor_only_rescales_its_coefficient(spark, factor):
+    rows = [(*r[:4], r[4] * factor, r[5]) for r in unbalanced_panel()]
+    fits = [R.fit_two_way(R.absorb_two_way(spark.createDataFrame(x, SCHEMA), ["y", "x1", "x2"]), "y", ["x1", "x2"]) for x in (unbalanced_panel(), rows)]
+    assert fits[1].names == ["x1", "x2"] and not fits[1].dropped
+    assert fits[1].beta * [1, factor] == pytest.approx(fits[0].beta, rel=1e-8)

@@ -1,5 +1,7 @@
 """CSV export reading, snapshot lookup and the versioned table store."""
 
+import datetime as dt
+
 import os
 import tempfile
 
@@ -49,3 +51,27 @@ def test_store_versions_truncate_and_deferred_publish(spark):
     assert sorted(tuple(r) for r in store.read("raw/t").collect()) == [("a", 1), ("b", 2)]
     store.write(empty, "raw/t", mode="overwrite")
     assert store.read("raw/t").count() == 0
+
+
+def test_retail_pages_reconciled_and_rejected(spark):
+    """The pages, some of them cut off or failed, are made up for the test."""
+    from wattpanel.plans import audit
+
+    def page(k, request, offset, status, body):
+        return (k, request, offset, status, dt.datetime(2025, 7, 1), body)
+
+    record = '{"period": "2024-01", "stateid": "VA", "sectorid": "RES", "price": 10.0}'
+    other = record.replace("VA", "TX")
+    rows = [
+        page(1, 1, 0, 200, f'{{"response": {{"total": 3, "data": [{record}, {other}]}}}}'),
+        page(2, 1, 2, 500, '{"error": "x"}'),
+        page(3, 1, 2, 200, f'{{"response": {{"total": "3", "data": [{other}]}}}}'),
+        page(3, 1, 2, 200, f'{{"response": {{"total": "3", "data": [{other}]}}}}'),
+        page(4, 2, 0, 200, '{"response": {"total": 1, "data": {"no": "array"}}}'),
+        page(5, 2, 0, 200, '{"response": {"to'),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, request_id long, offset int, http_status int, fetched_at timestamp, body string")
+    assert sorted(tuple(r) for r in audit.retail_total_reconciliation(pages).collect()) == [
+        (1, 2, 1, 3, 3, 2, 1, False), (2, 0, 2, None, 0, 0, None, None)]
+    got = {r.page_id: (r.reason, r.recovered) for r in audit.rejected_retail_pages(pages).collect()}
+    assert got == {2: ("status", True), 4: ("body", False), 5: ("body", False)}

@@ -99,3 +99,15 @@ def test_numbers_beyond_a_double_are_null(spark):
     from wattpanel.functions.coerce import strict_number
 
     assert spark.createDataFrame([("1e999",)], "x string").select(strict_number("x")).first()[0] is None
+
+
+def test_later_line_without_capacity_keeps_the_reported_one(spark):
+    from wattpanel.plans.impute import stage_facilities_imputed
+
+    raw = raw_fac(spark, [("a", "operating", "VA", 40.0, None, 1), (" a", "operating", "VA", None, None, 2), ("b ", "operating", "VA", None, None, 3)])
+    staged = stage.stage_facilities_reported(raw)
+    assert [(r.facility_id, r.mw_final) for r in staged.collect()] == [("a", 40.0)]
+    runs = spark.createDataFrame([("r1", True, "m", "{}")], "run_id string, is_current boolean, algorithm string, params string")
+    results = spark.createDataFrame([("r1", i, mw) for i, mw in ((" a", 7.0), ("b ", 8.0), ("b", 9.0))], "run_id string, facility_id string, mw_imputed double")
+    got = {r.facility_id: r.mw_final for r in stage_facilities_imputed(raw, staged, runs, results).collect()}
+    assert got == {"a": 40.0, "b": 8.0}

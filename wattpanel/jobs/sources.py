@@ -36,6 +36,16 @@ def page_total_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     return audit.page_total_reconciliation(read_landed(spark, landing, "ops_pages"), read_landed(spark, landing, "ops_records"))
 
 
+def retail_total_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
+    """Announced against delivered records per retail request."""
+    return audit.retail_total_reconciliation(read_landed(spark, landing, "retail_pages"))
+
+
+def rejected_retail_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """Retail pages that the ingest could not use, so that lost ranges can be fetched again."""
+    return audit.rejected_retail_pages(read_landed(spark, landing, "retail_pages"))
+
+
 def facility_header_map(spark: SparkSession, landing: str) -> DataFrame:
     """Facility export headers with their snake-case and raw column names."""
     cols = read_landed(spark, landing, "facility_sheet").columns

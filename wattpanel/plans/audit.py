@@ -41,6 +41,35 @@ def page_total_reconciliation(pages: DataFrame, records: DataFrame) -> DataFrame
     )
 
 
+def retail_total_reconciliation(pages: DataFrame) -> DataFrame:
+    """Per retail request: usable and other pages, the announced total, and the records delivered.
+
+    A record that the next page repeats counts once against the total."""
+    usable = ingest.good_pages(pages).where("_data is not null")
+    total = F.expr("try_variant_get(_v, '$.response.total', 'string')")
+    totals = usable.groupBy("request_id").agg(
+        F.count("*").alias("pages_ok"), F.max(F.when(total.rlike("^[+-]?[0-9]+$"), total.try_cast("long"))).alias("announced_total"))
+    records = ingest.retail_records(pages).groupBy("request_id").agg(
+        F.count("*").alias("delivered"), F.count_distinct(F.struct("period", "stateid", "sectorid")).alias("distinct_records"))
+    requests = pages.groupBy("request_id").agg(F.count_distinct("page_id").alias("pages"))
+    joined = requests.join(totals, "request_id", "left").join(records, "request_id", "left").fillna(0, ["pages_ok", "delivered", "distinct_records"])
+    gap = F.col("announced_total") - F.col("distinct_records")
+    return joined.select(
+        "request_id", "pages_ok", (F.col("pages") - F.col("pages_ok")).alias("pages_failed"), "announced_total",
+        "delivered", "distinct_records", gap.alias("gap"), (gap <= 0).alias("complete"))
+
+
+def rejected_retail_pages(pages: DataFrame) -> DataFrame:
+    """Every page without usable records, why, and whether a retry delivered its range."""
+    usable = ingest.good_pages(pages).where("_data is not null")
+    rejected = pages.dropDuplicates(["page_id"]).join(usable.select("page_id"), "page_id", "left_anti")
+    ranges = usable.select("request_id", "offset").distinct().withColumn("recovered", F.lit(True))
+    return rejected.join(ranges, ["request_id", "offset"], "left").select(
+        "page_id", "request_id", "offset", "http_status", "fetched_at",
+        F.when(F.col("http_status") == 200, "body").otherwise("status").alias("reason"),
+        F.coalesce("recovered", F.lit(False)).alias("recovered"), "body")
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
     """Change-detection hash of every delivered operations record (copies once)."""
     return records.select("page_id", "row_no", row_hash(ingest.OPS_HASH_COLUMNS).alias("row_hash")).dropDuplicates(

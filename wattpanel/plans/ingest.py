@@ -70,15 +70,6 @@ def good_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_parse_report(pages: DataFrame) -> DataFrame:
-    """Status-200 pages whose body does not parse into a response.data array."""
-    return (
-        good_pages(pages)
-        .where(F.col("_data").isNull())
-        .select("page_id", "request_id", "fetched_at", "body")
-    )
-
-
 def retail_records(pages: DataFrame) -> DataFrame:
     """Every record of every parsed page, its fields as delivered text, with its page,
     request, fetch time and position in the page."""
