@@ -23,11 +23,15 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.col(text)), "[^\\p{L}\\p{N}]+")
 
 
-def _seeds(words: str) -> Column:
-    """The hashes of all masks, each over every place of the word array, bound as `w` to be made once."""
-    places = f"sequence(0, size(w) - {SPAN})"
-    masks = [f"transform({places}, i -> xxhash64({k}, {', '.join(f'w[i + {o}]' for o in mask)}))" for k, mask in enumerate(MASKS)]
-    return F.expr(f"transform(array({words}), w -> if(size(w) >= {SPAN}, concat({', '.join(masks)}), array()))[0]")
+def _seeds(rows: DataFrame, words: str) -> DataFrame:
+    """The other columns of `rows` with `place` and `seed`: the hash of each mask at every place of the word array.
+
+    Each word is hashed once; the masks then read hashes in compiled code, a place at a time."""
+    others = [c for c in rows.columns if c != words]
+    hashed = rows.select(*others, F.transform(words, lambda w: F.xxhash64(w)).alias("_hashes"))
+    places = F.expr(f"if(size(_hashes) >= {SPAN}, sequence(0, size(_hashes) - {SPAN}), array())")
+    masks = [F.xxhash64(F.lit(k), *(F.col("_hashes")[F.col("place") + o] for o in mask)) for k, mask in enumerate(MASKS)]
+    return hashed.select(*others, "_hashes", F.explode(places).alias("place")).select(*others, "place", F.explode(F.array(*masks)).alias("seed"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -46,16 +50,12 @@ def find_benchmark_passages(
     `percent` in a hundred stand in the document at the same distances. Case and punctuation don't
     count. Items and texts of under eight words are never found, nor are rows with a null id or text. Rows
     with one id count as one document."""
-    place = f"cast(pos % (size(words) - {SPAN - 1}) as int)"
     items = materialize(benchmark.select(F.col(item_col).alias("item_id"), _words(item_text_col).alias("item")).where("item_id is not null and item is not null").distinct(), "items")
-    wanted = items.withColumnRenamed("item", "words").select("item_id", "words", F.posexplode(_seeds("words")).alias("pos", "seed"))
-    wanted = materialize(wanted.select("seed", "item_id", F.expr(place).alias("item_place")).distinct(), "seeds")
+    wanted = materialize(_seeds(items, "item").withColumnRenamed("place", "item_place").distinct(), "seeds")
 
     texts = docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("words")).where("doc_id is not null and words is not null")
-    seeds = texts.select("doc_id", F.size("words").alias("size"), F.posexplode(_seeds("words")).alias("pos", "seed"))
-    hits = seeds.join(_small(wanted), "seed")
-    shift = F.expr(f"cast(pos % (size - {SPAN - 1}) as int)") - F.col("item_place")
-    hits = materialize(hits.select("doc_id", "item_id", shift.alias("shift")).distinct(), "hits")
+    hits = _seeds(texts, "words").join(_small(wanted), "seed")
+    hits = materialize(hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "hits")
 
     found = texts.join(_small(hits), "doc_id").join(_small(items), "item_id")
     equal = F.expr("transform(item, (w, j) -> if(get(words, j + shift) = w, 1, 0))")
