@@ -83,3 +83,10 @@ def test_population_zscores(spark):
     df = spark.createDataFrame([(2.0,), (4.0,), (None,)], "c double")
     got = {r.c: r.z for r in population_zscores(df, {"c": "z"}).collect()}
     assert got == {2.0: -1.0, 4.0: 1.0, None: None}
+
+
+def test_exact_quantiles_count_a_hot_value_once(spark):
+    values = [1.0] * 500 + [2.0, 5.0, -3.0] * 100
+    df = spark.createDataFrame([(None, v) for v in values] + [("x", None), ("y", 4.0)], "g string, v double")
+    got = {r.g: (r.lo, r.hi) for r in exact_quantiles(df, "v", {"lo": 0.1, "hi": 0.77}, ["g"]).collect()}
+    assert got == {None: (np.quantile(values, 0.1), np.quantile(values, 0.77)), "y": (4.0, 4.0)}

@@ -1,9 +1,9 @@
 """Distributed statistics: global positions, exact quantiles, summaries, z-scores, histograms.
 
 Exact quantiles avoid Spark's `percentile` aggregate, which buffers every value of a
-group inside one task. Instead the values are range-sorted across the cluster (a hot
-group is split by value ranges over many tasks), each row gets its global position,
-and only the order statistics a quantile needs are joined back.
+group inside one task. Instead equal values are counted first, and only the distinct ones
+are range-sorted across the cluster. So neither a hot group nor a hot value fills a task; running
+sums of the counts tell which value stands at the positions that a quantile needs.
 """
 
 from __future__ import annotations
@@ -48,30 +48,30 @@ def exact_quantiles(
 ) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (numpy's default),
     one row per group that has at least one non-NULL value, one column per name in `probs`."""
-    names = list(probs)
-    v = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    indexed = with_global_index(v, [*groups, "_v"], "_pos")
-    bounds = indexed.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    targets = bounds.select(
-        *groups, "_start", "_n",
-        F.posexplode(F.array(*[F.lit(float(probs[k])) for k in names])).alias("_qi", "_p"),
-    )
-    h = (F.col("_n") - 1) * F.col("_p")
-    targets = targets.select(
-        *groups, "_qi",
-        (F.col("_start") + F.floor(h)).cast("long").alias("_lo"),
-        (F.col("_start") + F.ceil(h)).cast("long").alias("_hi"),
-        (h - F.floor(h)).alias("_frac"),
-    )
-    at = indexed.select("_pos", "_v")
-    lo = at.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    picked = targets.join(lo, "_lo").join(hi, "_hi").withColumn(
-        "_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    )
-    return picked.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(k) for i, k in enumerate(names)]
-    )
+    keys = list(groups) or ["_all"]
+    v = df.withColumn("_all", F.lit(0)).select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = materialize(counts.orderBy(*keys, "_v").withColumn("_mid", F.monotonically_increasing_id()), "ordered")
+    ordered = ordered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_pid").agg(F.sum("_n").alias("_rows")).select(
+        "_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ordered.withColumn("_before", F.coalesce(F.sum("_n").over(smaller), F.lit(0))).join(F.broadcast(offsets), "_pid")
+    placed = placed.select(*keys, "_v", "_n", (F.col("_before") + F.col("_offset")).alias("_pos"))
+    bounds = placed.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.sum("_n").alias("_total"))
+    ranked = null_safe_join(placed, bounds, keys).withColumn("_first", F.col("_pos") - F.col("_start"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_first") <= position) & (position < F.col("_first") + F.col("_n")), F.col("_v")))
+
+    picked = []
+    for i, p in enumerate(probs.values()):
+        h = (F.col("_total") - 1) * F.lit(float(p))
+        picked += [at(F.floor(h)).alias(f"_lo{i}"), at(F.ceil(h)).alias(f"_hi{i}"), F.max(h - F.floor(h)).alias(f"_frac{i}")]
+    found = ranked.groupBy(*keys).agg(*picked)
+    return found.select(*groups, *[
+        (F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(k) for i, k in enumerate(probs)])
 
 
 def scalar_quantiles(df: DataFrame, value: str, probs: Mapping[str, float]) -> dict[str, float | None]:
