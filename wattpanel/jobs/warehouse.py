@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.text import trimmed
 
-from wattpanel.plans import ingest, mart, stage
+from wattpanel.plans import ingest, mart, openings, stage
 from wattpanel.plans.warehouse import Warehouse
+from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, TableStore
 
 
@@ -157,3 +158,10 @@ def warehouse_refresh(spark: SparkSession, landing: str) -> DataFrame:
     w = Warehouse(spark, landing, store=store)
     panel = w.refresh(RunFolder(spark, store.root))
     return panel.select("state_code", "month_date", "res_price_cents_kwh", "dc_mw_per_res_mkwh", "fuel_cost_proxy")
+
+
+def time_varying_exposure(spark: SparkSession, landing: str) -> DataFrame:
+    """Exposure per state and month from the facilities that had started operating by then."""
+    w = build(spark, landing)
+    starts = openings.facility_starts(read_landed(spark, landing, "facility_milestones"))
+    return openings.open_capacity(w.panel, openings.running_facilities(w.facility_sheet), starts)
