@@ -35,6 +35,7 @@ class Model:
         self.spark = spark
         self.warehouse = Warehouse(spark, landing)
         self.run = run or RunFolder(spark)
+        self._covariances: dict[str, np.ndarray] = {}
 
     @cached_property
     def sample(self) -> DataFrame:
@@ -54,7 +55,9 @@ class Model:
         return R.fit_two_way(self.absorbed, "y", R.REGRESSORS)
 
     def cov(self, kind: str) -> np.ndarray:
-        return R.covariance(self.fit, kind)
+        if kind not in self._covariances:
+            self._covariances[kind] = R.covariance(self.fit, kind)
+        return self._covariances[kind]
 
     def table(self, kind: str) -> DataFrame:
         return R.coefficient_table(self.spark, self.fit, self.cov(kind))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.operators import quality as Q
 from wattpanel.plans.warehouse import AUDIT_COLUMNS, SHARES, STORED_TABLES, Warehouse
-from wattpanel.sources.store import RunFolder, TableStore, store_root
+from wattpanel.sources.store import RunFolder, TableStore, materialize, store_root
 
 
 def _w(spark: SparkSession, landing: str) -> Warehouse:
@@ -129,7 +129,7 @@ def panel_domain_check(spark: SparkSession, landing: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, landing: str) -> DataFrame:
     """All gates in one summary, written under a run folder; raises when any gate fails."""
-    gates = _w(spark, landing).quality_suite()
+    gates = materialize(_w(spark, landing).quality_suite(), "gates")
     run = RunFolder(spark)
     run.report(gates, "quality_suite")
     Q.raise_on_failure(gates)
