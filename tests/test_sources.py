@@ -75,3 +75,45 @@ def test_retail_pages_reconciled_and_rejected(spark):
         (1, 2, 1, 3, 3, 2, 1, False), (2, 0, 2, None, 0, 0, None, None)]
     got = {r.page_id: (r.reason, r.recovered) for r in audit.rejected_retail_pages(pages).collect()}
     assert got == {2: ("status", True), 4: ("body", False), 5: ("body", False)}
+
+
+def test_store_switches_tables_together_and_keeps_them_when_stopped(spark, tmp_path, monkeypatch):
+    from wattpanel.sources import store as S
+
+    store = TableStore(spark, str(tmp_path))
+    old, new = (spark.createDataFrame([(v,)], "v int") for v in (1, 2))
+
+    def content():
+        fresh = TableStore(spark, str(tmp_path))
+        return [fresh.read(n).first().v for n in ("a", "b")]
+
+    for name in ("a", "b"):
+        store.write(old, name)
+    store.write(new, "a", publish=False)
+    assert content() == [1, 1]
+    store.write(new, "b", publish=False)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(S, "write_text", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.publish()
+    assert content() == [1, 1]
+    store.publish()
+    assert content() == [2, 2]
+
+
+def test_store_replaces_only_touched_slices(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, str(tmp_path))
+    store.write_slices(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), "t", F.col("k"))
+    untouched = store._manifest()[1]["t"]["a"]
+    store.write_slices(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int"), "t", F.col("k"))
+    store.drop_replaced()
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1), ("b", 2), ("c", 2)]
+    assert store._manifest()[1]["t"]["a"] == untouched
+    assert [tuple(r) for r in store.read("t", ["b"]).collect()] == [("b", 2)]
+    assert store.read("t", ["x"]) is None and store.read("other") is None

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.sources.landing import read_landed
-from wattpanel.sources.store import TableStore, store_root
+from wattpanel.sources.store import TableStore, landing_store
 from wattpanel.streaming import upserts
 
 
+#: Every batch rewrites the months that it touches, so batches should hold many files.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Files of one landed table as they appear (one file per trigger).
+    """Files of one landed table as they appear (up to FILES_PER_BATCH at a time).
 
     The brackets make the path a pattern, which may fit one Parquet file or a folder of them."""
     schema = read_landed(spark, landing, name).schema
     path = f"{landing.rstrip('/')}/{name}.[p]arquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def _store(spark: SparkSession, landing: str, name: str) -> tuple[TableStore, str]:
     """One store and one checkpoint per landing folder, so that a later call goes on where the last one stopped."""
-    folder = hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
-    root = f"{store_root(spark).rstrip('/')}/{name}-{folder}"
-    return TableStore(spark, root), f"{root}/_stream_checkpoint"
+    store = landing_store(spark, name, landing)
+    return store, f"{store.root}/_progress"
 
 
 def ops_stream_upsert(spark: SparkSession, landing: str) -> DataFrame:

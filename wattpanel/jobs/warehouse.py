@@ -10,7 +10,7 @@ from wattpanel.functions.text import trimmed
 from wattpanel.plans import ingest, mart, openings, stage
 from wattpanel.plans.warehouse import Warehouse
 from wattpanel.sources.landing import read_landed
-from wattpanel.sources.store import RunFolder, TableStore
+from wattpanel.sources.store import RunFolder, landing_store
 
 
 def build(spark: SparkSession, landing: str) -> Warehouse:
@@ -154,7 +154,7 @@ def time_bounds(spark: SparkSession, landing: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, landing: str) -> DataFrame:
     """Run the whole warehouse into the store, gated and published together, and return
     the stored panel's headline columns."""
-    store = TableStore(spark)
+    store = landing_store(spark, "warehouse", landing)
     w = Warehouse(spark, landing, store=store)
     panel = w.refresh(RunFolder(spark, store.root))
     return panel.select("state_code", "month_date", "res_price_cents_kwh", "dc_mw_per_res_mkwh", "fuel_cost_proxy")

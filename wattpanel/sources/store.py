@@ -1,20 +1,22 @@
 """Stored tables and run folders on shared storage.
 
-Parquet has no transactions and a path cannot be overwritten while it is read, so a
-table is a folder of immutable versions: every write goes to a new version folder and
-a small `_CURRENT` marker names the version readers see. A write that stops halfway
-leaves the marker on the previous version, so reruns after a stop are safe.
+Parquet has no transactions and a path cannot be overwritten while it is read, so every
+write goes to a new folder, and a numbered manifest lists the folders that make up each
+table. Publishing renames one finished manifest into place, which switches all its tables
+together. A write that stops halfway leaves the last manifest as it was, so reruns after a
+stop are safe.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 STORE_CONF = "spark.wattpanel.store.dir"
 
@@ -60,6 +62,12 @@ def store_root(spark: SparkSession) -> str:
     return root
 
 
+def landing_store(spark: SparkSession, purpose: str, landing: str) -> TableStore:
+    """The lasting store that a purpose has for one landing folder."""
+    folder = hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{store_root(spark).rstrip('/')}/{purpose}-{folder}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,30 +108,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    fs, jpath = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 class TableStore:
-    """Versioned Parquet tables under one root: raw/, stage/, mart/ and runs/."""
+    """Versioned Parquet tables under one root: raw/, stage/, mart/ and runs/.
+
+    A table consists of one folder, or of one folder for each slice, so that an update need only
+    write the slices that it touches. The manifest maps table -> slice -> folder."""
+
+    SLICE = "store_slice"
+    WHOLE = ""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
-        self.pending: dict[str, str] = {}
+        self.pending: dict[str, dict[str, str]] = {}
+        self._written: set[str] = set()
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _manifest(self) -> tuple[int, dict[str, dict[str, str]]]:
+        """Number and content of the last published manifest."""
+        folder = f"{self.root}/_manifests"
+        numbers = [int(n[:-5]) for n in list_names(self.spark, folder) if n.endswith(".json") and n[:-5].isdigit()]
+        if not numbers:
+            return 0, {}
+        return max(numbers), json.loads(read_text(self.spark, f"{folder}/{max(numbers):012d}.json"))
 
-    def current_version(self, name: str) -> str | None:
-        text = read_text(self.spark, f"{self.table_path(name)}/_CURRENT")
-        return text.strip() if text else None
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return name in self._manifest()[1]
 
-    def read(self, name: str) -> DataFrame | None:
-        """Current version of a stored table, or None if it was never written."""
-        version = self.current_version(name)
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.table_path(name)}/{version}")
+    def read(self, name: str, slices: list[str] | None = None) -> DataFrame | None:
+        """A stored table, or only the named slices of it; None if there are none."""
+        parts = self._manifest()[1].get(name, {})
+        folders = [f for k, f in sorted(parts.items()) if slices is None or k in slices]
+        return self._load(folders) if folders else None
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", publish: bool = True) -> DataFrame:
         """Write a new version and (unless publish=False) switch readers to it; returns the
@@ -134,30 +161,60 @@ class TableStore:
         in which case the stored table is left unchanged. With publish=False the version
         is recorded in `pending` and made current by `publish()`.
         """
-        if mode == "truncate" and df.isEmpty():
-            stored = self.read(name)
-            return stored if stored is not None else df
         if mode == "append":
             stored = self.read(name)
             if stored is not None:
                 df = stored.unionByName(df.select(*stored.columns))
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_path(name)}/{version}"
-        df.write.mode("error").parquet(path)
+        folder = self._new_folder(name)
+        df.write.mode("error").parquet(f"{self.root}/{folder}")
+        self._written.add(folder)
+        written = self._load([folder])
+        if mode == "truncate" and written.isEmpty():
+            stored = self.read(name)
+            return stored if stored is not None else written
+        self.pending[name] = {self.WHOLE: folder}
         if publish:
-            write_text(self.spark, f"{self.table_path(name)}/_CURRENT", version)
-        else:
-            self.pending[name] = version
-        return self.spark.read.parquet(path)
-
-    def publish(self) -> list[str]:
-        """Make every pending version current; returns the table names switched."""
-        names = sorted(self.pending)
-        for name in names:
-            write_text(self.spark, f"{self.table_path(name)}/_CURRENT", self.pending[name])
-        self.pending.clear()
+            self.publish([name])
+        return written
+
+    def write_slices(self, df: DataFrame, name: str, slice_by: Column) -> None:
+        """Replace the slices of a table that `df` has rows for, and publish them together."""
+        folder = self._new_folder(name)
+        sliced = df.withColumn(self.SLICE, slice_by).hint("rebalance", self.SLICE)
+        sliced.write.mode("error").partitionBy(self.SLICE).parquet(f"{self.root}/{folder}")
+        names = [n for n in list_names(self.spark, f"{self.root}/{folder}") if n.startswith(f"{self.SLICE}=")]
+        new = {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
+        self._written.update(new.values())
+        self.pending[name] = self._manifest()[1].get(name, {}) | new
+        self.publish([name])
+
+    def publish(self, names: list[str] | None = None) -> list[str]:
+        """Make pending versions current, all at once; returns the table names switched."""
+        names = sorted(self.pending if names is None else names)
+        if not names:
+            return names
+        number, tables = self._manifest()
+        tables.update({n: self.pending[n] for n in names})
+        draft = f"{self.root}/_manifests/draft-{uuid.uuid4().hex}"
+        write_text(self.spark, draft, json.dumps(tables, sort_keys=True))
+        fs, source = _fs(self.spark, draft)
+        _, target = _fs(self.spark, f"{self.root}/_manifests/{number + 1:012d}.json")
+        if fs.exists(target) or not fs.rename(source, target):
+            raise RuntimeError(f"another writer published to {self.root} at the same time")
+        for n in names:
+            del self.pending[n]
         return names
 
+    def drop_replaced(self) -> None:
+        """Delete folders that this object wrote and that are neither current nor pending any more.
+
+        For loops that replace their own output; whoever still reads an older version must be done."""
+        tables = [*self._manifest()[1].values(), *self.pending.values()]
+        for folder in self._written - {f for parts in tables for f in parts.values()}:
+            fs, path = _fs(self.spark, f"{self.root}/{folder}")
+            fs.delete(path, True)
+            self._written.discard(folder)
+
 
 class RunFolder:
     """A folder per run for snapshots and reports: <root>/runs/<run_id>/..."""

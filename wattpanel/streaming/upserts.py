@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.operators.dedupe import keep_last
 from wattpanel.plans import ingest, stage
-from wattpanel.sources.store import TableStore
+from wattpanel.sources.store import TableStore, materialize
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,12 +35,25 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return keep.unionByName(keep_last(hit.unionByName(latest.select(*stored.columns)), keys, order))
 
 
+def upsert_slices(store: TableStore, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str) -> None:
+    """Merge rows into a stored table, reading and writing only the slices that they fall in.
+
+    `slice_by` is an SQL expression that depends on the keys alone and has few values, such as months."""
+    slice_col = F.coalesce(F.expr(slice_by).cast("string"), F.lit("none"))
+    rows = materialize(keep_last(rows, keys, order), "batch")
+    touched = [r[0] for r in rows.select(slice_col).distinct().collect()]
+    if touched:
+        store.write_slices(merge_latest(store.read(table, touched), rows, keys, order), table, slice_col)
+        store.drop_replaced()
+
+
 def run_upsert_stream(
     stream: DataFrame,
     store: TableStore,
     table: str,
     keys: Sequence[str],
     order: Sequence[str],
+    slice_by: str,
     checkpoint: str,
     prepare: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
@@ -49,9 +62,7 @@ def run_upsert_stream(
     carry the `order` columns."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id)
-        merged = merge_latest(store.read(table), rows, keys, order)
-        store.write(merged, table)
+        upsert_slices(store, table, prepare(batch, batch_id), keys, order, slice_by)
 
     q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -67,6 +78,8 @@ def run_upsert_stream(
 OPS_ORDER = ["fetched_at", "page_id", "row_no"]
 RETAIL_ORDER = ["fetched_at", "page_id", "record_pos"]
 FACILITY_ORDER = ["source_file", "line_no"]
+BY_MONTH = "date_format(month_date, 'yyyy-MM')"
+BY_FACILITY = "pmod(xxhash64(facility_id), 16)"
 
 
 def ops_stream_upsert(spark: SparkSession, records: DataFrame, pages: DataFrame, store: TableStore,
@@ -78,7 +91,7 @@ def ops_stream_upsert(spark: SparkSession, records: DataFrame, pages: DataFrame,
         raw = ingest.raw_ops(batch, pages)
         return stage.valid_ops_rows(raw).select(*stage.OPS_STAGE_COLUMNS, *OPS_ORDER)
 
-    out = run_upsert_stream(records, store, table, stage.OPS_STAGE_KEY, OPS_ORDER, checkpoint, prepare)
+    out = run_upsert_stream(records, store, table, stage.OPS_STAGE_KEY, OPS_ORDER, BY_MONTH, checkpoint, prepare)
     return out.select(*stage.OPS_STAGE_COLUMNS)
 
 
@@ -96,14 +109,11 @@ def retail_stream_upsert(spark: SparkSession, pages: DataFrame, store: TableStor
             "page_id", "request_id", "http_status", "fetched_at",
             F.when(F.col("http_status") != 200, F.lit("failed")).otherwise(F.lit("unparseable")).alias("reason"),
         )
-        if not bad.isEmpty():
-            stored = store.read(quarantine)
-            merged = bad if stored is None else stored.unionByName(bad)
-            store.write(merged.dropDuplicates(["page_id"]), quarantine)
+        upsert_slices(store, quarantine, bad, ["page_id"], ["fetched_at"], "date_format(fetched_at, 'yyyy-MM')")
         raw = ingest.raw_retail(batch)
         return stage.valid_retail_rows(raw).select(*stage.RETAIL_STAGE_COLUMNS, *RETAIL_ORDER)
 
-    out = run_upsert_stream(pages, store, table, stage.RETAIL_STAGE_KEY, RETAIL_ORDER, checkpoint, prepare)
+    out = run_upsert_stream(pages, store, table, stage.RETAIL_STAGE_KEY, RETAIL_ORDER, BY_MONTH, checkpoint, prepare)
     return out.select(*stage.RETAIL_STAGE_COLUMNS)
 
 
@@ -118,5 +128,5 @@ def facility_stream_merge(spark: SparkSession, sheet: DataFrame, store: TableSto
     def prepare(batch: DataFrame, _bid: int) -> DataFrame:
         return ingest.raw_facilities(ingest.latest_facility_lines(batch), F.current_timestamp())
 
-    out = run_upsert_stream(sheet, store, table, ["facility_id"], FACILITY_ORDER, checkpoint, prepare)
+    out = run_upsert_stream(sheet, store, table, ["facility_id"], FACILITY_ORDER, BY_FACILITY, checkpoint, prepare)
     return out.select(*FACILITY_STREAM_COLUMNS)
