@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from wattpanel.functions.coerce import finite_or_null
 from wattpanel.operators.stats import scalar_quantiles, summarize
 from wattpanel.plans import diagnostics as D
+from wattpanel.plans import openings
 from wattpanel.plans import regression as R
+from wattpanel.plans import sensitivity as S
 from wattpanel.plans.warehouse import Warehouse
+from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, materialize
 
 COVARIANCE_SPECS = [
@@ -31,15 +34,15 @@ class Model:
     The estimation sample is snapshotted to the run folder and read back, so the model's
     several passes start from a small stored table instead of the whole warehouse plan."""
 
-    def __init__(self, spark: SparkSession, landing: str, run: RunFolder | None = None):
+    def __init__(self, spark: SparkSession, landing: str, run: RunFolder | None = None, panel: DataFrame | None = None):
         self.spark = spark
-        self.warehouse = Warehouse(spark, landing)
+        self.panel = Warehouse(spark, landing).panel if panel is None else panel
         self.run = run or RunFolder(spark)
         self._covariances: dict[str, np.ndarray] = {}
 
     @cached_property
     def sample(self) -> DataFrame:
-        panel = materialize(self.warehouse.panel, "panel")
+        panel = materialize(self.panel, "panel")
         df = R.regression_sample(panel)
         path = self.run.snapshot(df, "regression_sample")
         sample = self.spark.read.parquet(path)
@@ -66,6 +69,49 @@ class Model:
     def residuals(self) -> DataFrame:
         return R.fitted_residuals(self.fit)
 
+    def covariance_sensitivity(self) -> DataFrame:
+        """The exposure coefficient under four covariance choices, from one fit."""
+        fit = self.fit
+        rows = []
+        j = fit.params.index("exposure_w") if "exposure_w" in fit.params else None
+        for spec, kind in COVARIANCE_SPECS:
+            beta = float(fit.coef[j]) if j is not None else None
+            try:
+                if j is None:
+                    raise R.RegressionError("exposure_w was absorbed")
+                coef = R.coefficient_rows(fit, self.cov(kind))[j]
+                if coef[2] is None:
+                    raise R.RegressionError("negative variance")
+                rows.append((spec, beta, coef[2], coef[4], fit.n, None))
+            except Exception as exc:
+                rows.append((spec, beta, None, None, fit.n, f"{type(exc).__name__}: {exc}"))
+        return self.spark.createDataFrame(rows, "spec string, beta double, std_err double, p_value double, nobs bigint, error string")
+
+    def effect_test(self, alpha: float = 0.05) -> DataFrame:
+        """One-sided test that exposure raises prices, scaled by an interquartile move;
+        also written to the run folder."""
+        row = [r for r in R.coefficient_rows(self.fit, self.cov("two_way")) if r[0] == "exposure_w"]
+        if not row:
+            raise R.RegressionError("exposure_w was absorbed")
+        _, beta, se, t, p, lo, hi = row[0]
+        p1 = None if p is None else p / 2 if beta >= 0 else 1 - p / 2
+        q = scalar_quantiles(self.sample, "exposure_w", {"p25": 0.25, "p75": 0.75})
+        dx = q["p75"] - q["p25"]
+        counts = self.sample.agg(F.count(F.lit(1)), F.count_distinct("state_code"), F.count_distinct("month_date")).first()
+        result = {
+            "beta": beta, "std_err": se, "t_stat": t, "p_two_sided": p, "p_one_sided": p1,
+            "reject_h0": None if p1 is None else bool(beta > 0 and p1 < alpha), "exposure_p25": q["p25"], "exposure_p75": q["p75"],
+            "delta_x": dx, "delta_price": beta * dx, "delta_ci_low": None if lo is None else lo * dx, "delta_ci_high": None if hi is None else hi * dx,
+            "nobs": int(counts[0]), "states": int(counts[1]), "months": int(counts[2]),
+        }
+        self.run.json("hypothesis_test.json", result)
+        schema = (
+            "beta double, std_err double, t_stat double, p_two_sided double, p_one_sided double, reject_h0 boolean, "
+            "exposure_p25 double, exposure_p75 double, delta_x double, delta_price double, delta_ci_low double, "
+            "delta_ci_high double, nobs bigint, states bigint, months bigint"
+        )
+        return self.spark.createDataFrame([tuple(result.values())], schema)
+
 
 def model_features(spark: SparkSession, landing: str) -> DataFrame:
     """ln(1 + generation) and the data-center flag per panel row."""
@@ -184,48 +230,24 @@ def cov_driscoll_kraay(spark: SparkSession, landing: str) -> DataFrame:
 
 def covariance_sensitivity(spark: SparkSession, landing: str) -> DataFrame:
     """The exposure coefficient under four covariance choices, from one fit."""
-    m = Model(spark, landing)
-    fit = m.fit
-    rows = []
-    j = fit.params.index("exposure_w") if "exposure_w" in fit.params else None
-    for spec, kind in COVARIANCE_SPECS:
-        beta = float(fit.coef[j]) if j is not None else None
-        try:
-            if j is None:
-                raise R.RegressionError("exposure_w was absorbed")
-            coef = R.coefficient_rows(fit, m.cov(kind))[j]
-            if coef[2] is None:
-                raise R.RegressionError("negative variance")
-            rows.append((spec, beta, coef[2], coef[4], fit.n, None))
-        except Exception as exc:
-            rows.append((spec, beta, None, None, fit.n, f"{type(exc).__name__}: {exc}"))
-    return spark.createDataFrame(rows, "spec string, beta double, std_err double, p_value double, nobs bigint, error string")
+    return Model(spark, landing).covariance_sensitivity()
 
 
 def effect_test(spark: SparkSession, landing: str, alpha: float = 0.05) -> DataFrame:
     """One-sided test that exposure raises prices, scaled by an interquartile move."""
-    m = Model(spark, landing)
-    row = [r for r in R.coefficient_rows(m.fit, m.cov("two_way")) if r[0] == "exposure_w"]
-    if not row:
-        raise R.RegressionError("exposure_w was absorbed")
-    _, beta, se, t, p, lo, hi = row[0]
-    p1 = None if p is None else p / 2 if beta >= 0 else 1 - p / 2
-    q = scalar_quantiles(m.sample, "exposure_w", {"p25": 0.25, "p75": 0.75})
-    dx = q["p75"] - q["p25"]
-    counts = m.sample.agg(F.count(F.lit(1)), F.count_distinct("state_code"), F.count_distinct("month_date")).first()
-    result = {
-        "beta": beta, "std_err": se, "t_stat": t, "p_two_sided": p, "p_one_sided": p1,
-        "reject_h0": None if p1 is None else bool(beta > 0 and p1 < alpha), "exposure_p25": q["p25"], "exposure_p75": q["p75"],
-        "delta_x": dx, "delta_price": beta * dx, "delta_ci_low": None if lo is None else lo * dx, "delta_ci_high": None if hi is None else hi * dx,
-        "nobs": int(counts[0]), "states": int(counts[1]), "months": int(counts[2]),
-    }
-    m.run.json("hypothesis_test.json", result)
-    schema = (
-        "beta double, std_err double, t_stat double, p_two_sided double, p_one_sided double, reject_h0 boolean, "
-        "exposure_p25 double, exposure_p75 double, delta_x double, delta_price double, delta_ci_low double, "
-        "delta_ci_high double, nobs bigint, states bigint, months bigint"
-    )
-    return spark.createDataFrame([tuple(result.values())], schema)
+    return Model(spark, landing).effect_test(alpha)
+
+
+def leave_one_state_out(spark: SparkSession, landing: str) -> DataFrame:
+    """The exposure coefficient without each state in turn, to see whether one state drives it."""
+    return S.leave_one_state_out(Model(spark, landing).sample)
+
+
+def exposure_event_study(spark: SparkSession, landing: str) -> DataFrame:
+    """Prices in the months around the start of a state's first data center, against states that start at other times."""
+    w = Warehouse(spark, landing)
+    starts = openings.facility_starts(read_landed(spark, landing, "facility_milestones"))
+    return S.event_study(S.months_since_start(w.panel, openings.state_starts(w.facility_sheet, starts)))
 
 
 def fit_statistics(spark: SparkSession, landing: str) -> DataFrame:

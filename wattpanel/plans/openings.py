@@ -22,13 +22,23 @@ def facility_starts(milestones: DataFrame) -> DataFrame:
     return last.select("facility_key", F.col("status_date").alias("start_date"))
 
 
+def _last_lines(sheet: DataFrame) -> DataFrame:
+    """The last export line of each facility, if it names a state: `facility_key`, `state_code`, `status`, `mw_high`."""
+    lines = snake_case_columns(sheet).select(_facility_key(), "status", "state", "mw_high", *FACILITY_LINEAGE)
+    last = keep_last(lines, ["facility_key"], FACILITY_LINEAGE).where(is_two_letter_code("state"))
+    return last.select("facility_key", F.upper(trimmed("state")).alias("state_code"), "status", "mw_high")
+
+
 def running_facilities(sheet: DataFrame) -> DataFrame:
     """Facilities whose last export line says that they operate in a state and with what capacity:
     `facility_key`, `state_code`, `mw`."""
-    lines = snake_case_columns(sheet).select(_facility_key(), "status", "state", "mw_high", *FACILITY_LINEAGE)
-    last = keep_last(lines, ["facility_key"], FACILITY_LINEAGE)
-    kept = last.where((F.lower(trimmed("status")) == "operating") & is_two_letter_code("state"))
-    return kept.select("facility_key", F.upper(trimmed("state")).alias("state_code"), strict_number("mw_high").alias("mw")).where("mw >= 0")
+    kept = _last_lines(sheet).where(F.lower(trimmed("status")) == "operating")
+    return kept.select("facility_key", "state_code", strict_number("mw_high").alias("mw")).where("mw >= 0")
+
+
+def state_starts(sheet: DataFrame, starts: DataFrame) -> DataFrame:
+    """The day each state's first data center started: `state_code`, `start_date`."""
+    return _last_lines(sheet).join(starts, "facility_key").groupBy("state_code").agg(F.min("start_date").alias("start_date"))
 
 
 def open_capacity(panel: DataFrame, facilities: DataFrame, starts: DataFrame) -> DataFrame:

@@ -265,7 +265,8 @@ def _score_cols(fit: PanelFit) -> list[str]:
     return [f"_s{j}" for j in range(fit.k)]
 
 
-def _outer_sum(df: DataFrame, cols: list[str]) -> np.ndarray:
+def cross_products(df: DataFrame, cols: list[str]) -> np.ndarray:
+    """Sums over all rows of the products of every two columns."""
     k = len(cols)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     row = df.agg(*[F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"o{i}_{j}") for i, j in pairs]).first()
@@ -278,14 +279,14 @@ def _outer_sum(df: DataFrame, cols: list[str]) -> np.ndarray:
 def _cluster_sum(fit: PanelFit, keys: list[str]) -> np.ndarray:
     cols = _score_cols(fit)
     sums = fit.scored.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
-    return _outer_sum(sums, cols)
+    return cross_products(sums, cols)
 
 
 def score_meat(fit: PanelFit, kind: str, bandwidth: int = 6) -> np.ndarray:
     """S for kind 'robust', 'entity', 'time', 'two_way' or 'kernel'."""
     cols = _score_cols(fit)
     if kind == "robust":
-        return _outer_sum(fit.scored, cols)
+        return cross_products(fit.scored, cols)
     if kind == "entity":
         return _cluster_sum(fit, [fit.entity])
     if kind == "time":
