@@ -8,20 +8,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel.plans import impute as M
+from wattpanel.plans import impute_exports as H
 from wattpanel.plans.warehouse import Warehouse
-from wattpanel.sources.store import TableStore, materialize, store_root
+from wattpanel.sources.landing import read_landed
+from wattpanel.sources.store import RunFolder, TableStore, landing_store, materialize, store_root
 
-RUNS_TABLE = "stage/dc_mw_imputation_run"
-RESULTS_TABLE = "stage/dc_mw_imputation_result"
+#: Boosting rounds of every candidate, as a session setting.
+ROUNDS_CONF = "spark.wattpanel.imputation.rounds"
+
+
+def candidates(spark: SparkSession) -> list[M.Candidate]:
+    rounds = int(spark.conf.get(ROUNDS_CONF, "8"))
+    return M.default_candidates(rounds, rounds)
 
 
 class Imputation:
     """One imputation job over a landing folder; every step is computed once."""
 
-    def __init__(self, spark: SparkSession, landing: str, candidates: list[M.Candidate] | None = None):
+    def __init__(self, spark: SparkSession, landing: str, chosen_from: list[M.Candidate] | None = None):
         self.spark = spark
         self.warehouse = Warehouse(spark, landing)
-        self.candidates = candidates or M.default_candidates()
+        self.candidates = chosen_from or candidates(spark)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -45,14 +52,8 @@ class Imputation:
         return M.impute_facility_mw(self.warehouse.facility_lines, self.warehouse.raw_facilities, self.candidates)
 
     def record(self, store: TableStore) -> tuple[DataFrame, DataFrame]:
-        """Append the run as the single current run and upsert its results; both new
-        versions are published together after both are written."""
-        runs = M.register_run(self.spark, store.read(RUNS_TABLE), self.run)
-        results = M.record_results(store.read(RESULTS_TABLE), M.run_results(self.run))
-        runs = store.write(runs, RUNS_TABLE, publish=False)
-        results = store.write(results, RESULTS_TABLE, publish=False)
-        store.publish()
-        return runs, results
+        """Append the run as the single current run, with its results."""
+        return M.record_run(store, self.run)
 
 
 def facility_feature_coercion(spark: SparkSession, landing: str) -> DataFrame:
@@ -123,3 +124,12 @@ def analysis_panel_with_imputation(spark: SparkSession, landing: str) -> DataFra
     )
 
 
+def imputation_holdout_accuracy(spark: SparkSession, landing: str) -> DataFrame:
+    """Errors of the imputer on facilities whose capacity a later export tells."""
+    return H.holdout_accuracy(read_landed(spark, landing, "facility_sheet"), candidates(spark), RunFolder(spark))
+
+
+def imputation_run_history(spark: SparkSession, landing: str) -> DataFrame:
+    """One stored imputation run per facility export; a later call adds runs for new exports alone."""
+    store = landing_store(spark, "imputation-history", landing)
+    return H.run_history(read_landed(spark, landing, "facility_sheet"), store, candidates(spark))

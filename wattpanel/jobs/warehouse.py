@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.text import trimmed
 
-from wattpanel.plans import ingest, mart, openings, stage
+from wattpanel.plans import ingest, mart, openings, stage, vintages
 from wattpanel.plans.warehouse import Warehouse
 from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, landing_store
@@ -165,3 +167,9 @@ def time_varying_exposure(spark: SparkSession, landing: str) -> DataFrame:
     w = build(spark, landing)
     starts = openings.facility_starts(read_landed(spark, landing, "facility_milestones"))
     return openings.open_capacity(w.panel, openings.running_facilities(w.facility_sheet), starts)
+
+
+def panel_vintage_changes(spark: SparkSession, landing: str, as_of: datetime = datetime(2025, 8, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """How revisions and late deliveries since a date changed the panel."""
+    w = build(spark, landing)
+    return vintages.panel_changes(w.as_known_on(as_of).panel, w.panel)

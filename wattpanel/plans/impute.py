@@ -9,11 +9,13 @@ its capped predictions fill the gaps. Size-class medians catch whatever remains.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -26,7 +28,7 @@ from wattpanel.functions.text import trimmed, clean_text, strip_ws
 from wattpanel.operators.merge import merge, upsert
 from wattpanel.operators.stats import exact_quantiles, null_safe_join, scalar_quantiles
 from wattpanel.plans.stage import FACILITY_STAGE_COLUMNS, operating_facilities
-from wattpanel.sources.store import materialize
+from wattpanel.sources.store import TableStore, materialize
 
 NUM_FEATURES = ["facility_size_sqft", "property_size_acres", "number_of_generators", "number_of_buildings", "lat", "long"]
 CAT_FEATURES = ["state", "purpose", "power_source", "cooling_type", "cooling_source", "dedicated_power_plant"]
@@ -36,6 +38,14 @@ CAP_QUANTILE = 0.995
 CAP_FACTOR = 1.5
 TARGET_TRANSFORM = "log1p(mw_high)"
 CAP_RULE = "cap at 1.5 * q99.5 of training MW"
+RUNS_TABLE = "stage/imputation_runs"
+RESULTS_TABLE = "stage/imputation_results"
+
+log = logging.getLogger(__name__)
+
+
+class NoModel(ValueError):
+    """No candidate could be fitted on the known capacities."""
 
 
 @dataclass(frozen=True)
@@ -143,27 +153,28 @@ def build_pipeline(c: Candidate, numerics: list[str], bins: int) -> Pipeline:
 
 def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Per candidate and training facility: its fold, observed MW, and the prediction of
-    the model fitted without that fold, mapped back by expm1. A candidate that fails to
-    fit is skipped."""
+    the model fitted without that fold, mapped back by expm1. A candidate that Spark rejects
+    for these rows is skipped with a warning; other failures, such as lost executors, raise."""
     train = materialize(training_rows(features, folds, seed), "training")
+    if train.select("fold").distinct().count() < 2:
+        raise NoModel("too few known capacities to hold any out")
     bins = category_bins(train)
     parts = []
     for c in candidates:
         try:
             preds = []
             for k in range(folds):
-                fit_rows = train.where(F.col("fold") != k)
-                score_rows = train.where(F.col("fold") == k)
+                fit_rows, score_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
                 model = build_pipeline(c, usable_numerics(fit_rows), bins).fit(fit_rows)
                 preds.append(model.transform(score_rows).select(
                     F.lit(c.name).alias("candidate"), "facility_id", "fold",
                     F.col("mw_high").alias("mw_observed"), F.expm1("prediction").alias("oof_pred"),
                 ))
             parts.append(materialize(reduce(lambda a, b: a.unionByName(b), preds), "oof"))
-        except Exception:
-            continue
+        except IllegalArgumentException as error:
+            log.warning("imputation candidate %s skipped: %s", c.name, error)
     if not parts:
-        raise ValueError("no imputation candidate could be fitted")
+        raise NoModel("no imputation candidate could be fitted")
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -215,7 +226,7 @@ class ImputationRun:
 
     run_id: str
     run_ts: datetime
-    algorithm: str
+    algorithm: str | None
     metrics: dict
     params: dict
     output: DataFrame
@@ -223,13 +234,26 @@ class ImputationRun:
 
 def impute_facility_mw(lines: DataFrame, raw: DataFrame, candidates: list[Candidate] | None = None,
                        run_id: str | None = None, run_ts: datetime | None = None) -> ImputationRun:
-    """Select, refit and apply the model; fill what remains with size-class medians."""
+    """Select, refit and apply the model; fill what remains with size-class medians, and
+    everything where no model could be fitted."""
     candidates = candidates or default_candidates()
     feats = materialize(feature_frame(lines), "features")
-    scores = select_model(out_of_fold(feats, candidates), [c.name for c in candidates])
-    best = scores.where("selected").first()
-    chosen = next(c for c in candidates if c.name == best["candidate"])
-    capped = impute_capped(feats, chosen)
+    params = {
+        "random_seed": SEED, "num_features": NUM_FEATURES, "cat_features": CAT_FEATURES,
+        "target_transform": TARGET_TRANSFORM, "prediction_cap_rule": CAP_RULE,
+    }
+    try:
+        scores = select_model(out_of_fold(feats, candidates), [c.name for c in candidates])
+        best = scores.where("selected").first()
+        chosen = next(c for c in candidates if c.name == best["candidate"])
+        algorithm, metrics = chosen.name, {m: best[m] for m in ("rmse", "mae", "r2")}
+        params |= {"max_depth": chosen.depth, "learning_rate": chosen.rate, "rounds": chosen.rounds, "one_hot": chosen.one_hot}
+        capped = impute_capped(feats, chosen)
+    except NoModel as reason:
+        log.warning("imputing by medians alone: %s", reason)
+        algorithm, metrics = None, {"rmse": None, "mae": None, "r2": None}
+        capped = feats.select("facility_id", F.lit(None).cast("double").alias("mw_pred"))
+    params["algorithm"] = algorithm
     fill = group_median_fill(raw)
     ranks = size_rank(raw).select("facility_id", "sizerank_final", "sizerank_numeric_final")
     need = raw.where(is_operating() & (F.col("mw_high").isNull() | (F.col("mw_high") <= 0))).select("facility_id")
@@ -247,16 +271,10 @@ def impute_facility_mw(lines: DataFrame, raw: DataFrame, candidates: list[Candid
     out = materialize(out, "imputed")
     if not out.where(F.col("mw_final").isNull()).isEmpty():
         raise ValueError("imputation left facilities without a capacity")
-    params = {
-        "algorithm": chosen.name, "random_seed": SEED, "num_features": NUM_FEATURES, "cat_features": CAT_FEATURES,
-        "target_transform": TARGET_TRANSFORM, "prediction_cap_rule": CAP_RULE,
-        "max_depth": chosen.depth, "learning_rate": chosen.rate, "rounds": chosen.rounds, "one_hot": chosen.one_hot,
-    }
-    metrics = {"rmse": best["rmse"], "mae": best["mae"], "r2": best["r2"]}
     return ImputationRun(
         run_id=run_id or str(uuid.uuid4()),
         run_ts=run_ts or datetime.now(timezone.utc).replace(microsecond=0),
-        algorithm=chosen.name, metrics=metrics, params=params, output=out,
+        algorithm=algorithm, metrics=metrics, params=params, output=out,
     )
 
 
@@ -291,6 +309,18 @@ def run_results(run: ImputationRun, inserted_at: Column | None = None) -> DataFr
     )
 
 
+def record_run(store: TableStore, run: ImputationRun) -> tuple[DataFrame, DataFrame]:
+    """Append a run as the single current one, with its results; both become visible together.
+
+    Results are stored by run, so those of earlier runs are neither read nor written."""
+    results = run_results(run)
+    runs = store.write(register_run(results.sparkSession, store.read(RUNS_TABLE), run), RUNS_TABLE, publish=False)
+    store.write_slices(results, RESULTS_TABLE, F.col("run_id"), publish=False)
+    store.publish()
+    stored = store.read(RESULTS_TABLE)
+    return runs, results if stored is None else stored
+
+
 def record_results(results: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert result rows on (run_id, facility_id)."""
     return upsert(results, batch, ["run_id", "facility_id"])
@@ -332,7 +362,7 @@ def stage_facilities_imputed(raw: DataFrame, staged: DataFrame, runs: DataFrame,
         F.col("facility_id").alias("delivered_id"), "mw_imputed", "algorithm", "params"
     )
     facilities = operating_facilities(raw.where("mw_high is null"))
-    label = F.concat(F.col("algorithm"), F.lit("("), F.coalesce(F.get_json_object("params", "$.k"), F.lit("?")), F.lit(")"))
+    label = F.concat(F.coalesce("algorithm", F.lit("median")), F.lit("("), F.coalesce(F.get_json_object("params", "$.k"), F.lit("?")), F.lit(")"))
     batch = facilities.join(cur, "delivered_id").select(
         "facility_id", "name", "state_code", "county", "city", "status", "status_detail", "sizerank",
         "sizerank_numeric", "lat", "long", "facility_size_sqft",

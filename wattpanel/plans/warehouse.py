@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.operators import quality as Q
-from wattpanel.plans import ingest, mart, stage
+from wattpanel.plans import impute, ingest, mart, stage
 from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, TableStore, materialize
 
@@ -126,6 +126,19 @@ class Warehouse:
     def ops_records(self) -> DataFrame:
         return read_landed(self.spark, self.landing, "ops_records")
 
+    def as_known_on(self, moment: datetime) -> Warehouse:
+        """The warehouse over what had been fetched or exported before a moment (UTC).
+
+        Exports carry their date in the file name."""
+        past = Warehouse(self.spark, self.landing, states=self.states, months=self.months, clock=self.clock_value)
+        fetched = F.col("fetched_at") < F.lit(moment).cast("timestamp")
+        exported = F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1)
+        past.__dict__.update(
+            retail_pages=self.retail_pages.where(fetched), ops_pages=self.ops_pages.where(fetched), ops_records=self.ops_records,
+            facility_sheet=self.facility_sheet.where((exported != "") & (exported < F.lit(f"{moment:%Y-%m-%d}"))),
+        )
+        return past
+
     # ------------------------------------------------------------ raw
     @cached_property
     def facility_lines(self) -> DataFrame:
@@ -175,10 +188,8 @@ class Warehouse:
         exists, the imputed merge."""
         if self.runs is None or self.results is None:
             return self.facilities_reported
-        from wattpanel.plans.impute import stage_facilities_imputed
-
         return self._cut(
-            stage_facilities_imputed(self.raw_facilities, self.facilities_reported, self.runs, self.results, self.clock)
+            impute.stage_facilities_imputed(self.raw_facilities, self.facilities_reported, self.runs, self.results, self.clock)
         )
 
     @cached_property
@@ -336,12 +347,12 @@ class Warehouse:
             stage.stage_facilities_reported(raw_fac, self._stored("stage/data_centers_operating"), self.clock),
         )
         facilities = reported
-        if self.runs is not None and self.results is not None:
-            from wattpanel.plans.impute import stage_facilities_imputed
-
+        runs = store.read(impute.RUNS_TABLE) if self.runs is None else self.runs
+        results = store.read(impute.RESULTS_TABLE) if self.results is None else self.results
+        if runs is not None and results is not None:
             facilities = put(
                 "stage/data_centers_operating",
-                stage_facilities_imputed(raw_fac, reported, self.runs, self.results, self.clock),
+                impute.stage_facilities_imputed(raw_fac, reported, runs, results, self.clock),
             )
         exposure = put("stage/dc_state_exposure", stage.state_exposure(facilities, self.clock))
         retail = put("stage/retail_state_month_sector", stage.stage_retail(raw_ret, self._stored("stage/retail_state_month_sector")))

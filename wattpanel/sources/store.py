@@ -177,8 +177,8 @@ class TableStore:
             self.publish([name])
         return written
 
-    def write_slices(self, df: DataFrame, name: str, slice_by: Column) -> None:
-        """Replace the slices of a table that `df` has rows for, and publish them together."""
+    def write_slices(self, df: DataFrame, name: str, slice_by: Column, publish: bool = True) -> None:
+        """Replace the slices of a table that `df` has rows for; all of them become current together."""
         folder = self._new_folder(name)
         sliced = df.withColumn(self.SLICE, slice_by).hint("rebalance", self.SLICE)
         sliced.write.mode("error").partitionBy(self.SLICE).parquet(f"{self.root}/{folder}")
@@ -186,7 +186,8 @@ class TableStore:
         new = {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
         self._written.update(new.values())
         self.pending[name] = self._manifest()[1].get(name, {}) | new
-        self.publish([name])
+        if publish:
+            self.publish([name])
 
     def publish(self, names: list[str] | None = None) -> list[str]:
         """Make pending versions current, all at once; returns the table names switched."""
