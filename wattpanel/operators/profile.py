@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,11 +13,17 @@ def _nulls_in_row(cols: Sequence[str]):
     return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in cols], F.lit(0).cast("long"))
 
 
+def _short(value: Column) -> Column:
+    """Text to compare values by: long ones are replaced by their digest, so that shuffles stay small."""
+    return F.when(F.length(value) > 64, F.sha2(value, 256)).otherwise(value)
+
+
 def dataset_overview(df: DataFrame, name: str) -> DataFrame:
     """rows, columns, duplicate rows beyond the first (NULL equal to NULL), NULL cells and
     their fraction, from one aggregation over identical-row groups (map-side combined)."""
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    groups = df.groupBy(*[_short(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in df.schema])
+    groups = groups.agg(F.count(F.lit(1)).alias("_c"))
     agg = groups.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).alias("n_rows"),
         F.count(F.lit(1)).alias("_distinct"),
@@ -50,7 +56,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     per = long_values(df, df.columns).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.count_distinct("value").alias("n_unique"),
+        F.count_distinct(_short(F.col("value"))).alias("n_unique"),
     )
     prof = types.join(per, "column_name", "left").select(
         "column_name", "dtype",
