@@ -23,8 +23,7 @@ def test_kernel_covariance_and_fit_statistics_match_numpy(spark):
     ents, pers = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
     dummies = np.array([[*[r[0] == e for e in ents], *[r[1] == p for p in pers[1:]]] for r in rows], float)
     y, x = np.array([r[2] for r in rows]), np.array([r[3:5] for r in rows])
-    off = lambda v: v - dummies @ np.linalg.lstsq(dummies, v, rcond=None)[0]
-    ydd, xdd = off(y), off(x)
+    ydd, xdd = (v - dummies @ np.linalg.lstsq(dummies, v, rcond=None)[0] for v in (y, x))
     beta = np.linalg.lstsq(xdd, ydd, rcond=None)[0]
     e, n = ydd - xdd @ beta, len(rows)
     X = np.column_stack([np.ones(n), xdd + x.mean(axis=0)])
