@@ -1,6 +1,7 @@
 """Benchmark passages planted in made-up documents, with words replaced."""
 
 import random
+from itertools import combinations
 
 from wattpanel.llm.decontamination import find_benchmark_passages
 
@@ -34,3 +35,15 @@ def test_no_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_passages(docs, none).count() == 0
     assert find_benchmark_passages(docs.limit(0), none).count() == 0
+
+
+def test_finds_every_passage_with_a_quarter_replaced(spark):
+    """Made-up items of 8 to 13 words with each choice of up to a quarter replaced, and a long one without every fourth word."""
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in (*range(8, 14), 60)}
+    spoilt = [(n, at) for n in range(8, 14) for many in range(n // 4 + 1) for at in combinations(range(n), many)]
+    spoilt += [(60, range(first, 60, 4)) for first in range(4)]
+    rows = [(k, "Before " + " ".join("other" if j in at else w for j, w in enumerate(items[n])) + " after.") for k, (n, at) in enumerate(spoilt)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(words) + ".") for n, words in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.matched, r.item_words) for r in find_benchmark_passages(docs, bench).collect()}
+    assert got == {(k, n, n - len(at), n) for k, (n, at) in enumerate(spoilt)}

@@ -12,26 +12,30 @@ from pyspark.sql import functions as F
 
 from wattpanel.sources.store import materialize
 
-#: Which of eight words each mask reads.
-MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 5, 6))
+#: Which of eight words each mask reads. Whichever quarter of 13 words is replaced, one mask reads none of it somewhere.
+MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 5, 6), (1, 5, 6, 7))
+FULL = 13
+#: Passages of 8 to 12 words have fewer places for a mask, so they need these as well.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 2, 4, 5), (1, 3, 4, 5), (3, 4, 6, 7))
 SPAN = 8
 #: A side of a join is broadcast up to this many rows, of at most 40 bytes each.
 BROADCAST_ROWS = 200_000
 
 
 def _words(text: str) -> Column:
-    return F.split(F.lower(F.col(text)), "[^\\p{L}\\p{N}]+")
+    """The words of a text; marks before the first or after the last leave no empty word."""
+    return F.array_remove(F.split(F.lower(F.col(text)), "[^\\p{L}\\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, words: str) -> DataFrame:
+def _seeds(rows: DataFrame, words: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """The other columns of `rows` with `place` and `seed`: the hash of each mask at every place of the word array.
 
     Each word is hashed once; the masks then read hashes in compiled code, a place at a time."""
     others = [c for c in rows.columns if c != words]
     hashed = rows.select(*others, F.transform(words, lambda w: F.xxhash64(w)).alias("_hashes"))
     places = F.expr(f"if(size(_hashes) >= {SPAN}, sequence(0, size(_hashes) - {SPAN}), array())")
-    masks = [F.xxhash64(F.lit(k), *(F.col("_hashes")[F.col("place") + o] for o in mask)) for k, mask in enumerate(MASKS)]
-    return hashed.select(*others, "_hashes", F.explode(places).alias("place")).select(*others, "place", F.explode(F.array(*masks)).alias("seed"))
+    seeds = [F.xxhash64(F.lit(sum(1 << o for o in mask)), *(F.col("_hashes")[F.col("place") + o] for o in mask)) for mask in masks]
+    return hashed.select(*others, "_hashes", F.explode(places).alias("place")).select(*others, "place", F.explode(F.array(*seeds)).alias("seed"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -48,13 +52,17 @@ def find_benchmark_passages(
 
     A passage is `window` neighbouring words of the item, or all of a shorter one, of which at least
     `percent` in a hundred stand in the document at the same distances. Case and punctuation don't
-    count. Items and texts of under eight words are never found, nor are rows with a null id or text. Rows
+    count. With a `percent` of 75 or more, every such pair is found. Items and texts of under eight words are never found, nor are rows with a null id or text. Rows
     with one id count as one document."""
     items = materialize(benchmark.select(F.col(item_col).alias("item_id"), _words(item_text_col).alias("item")).where("item_id is not null and item is not null").distinct(), "items")
-    wanted = materialize(_seeds(items, "item").withColumnRenamed("place", "item_place").distinct(), "seeds")
+    short = items.where(F.least(F.size("item"), F.lit(window)) < FULL)
+    wanted, masks = _seeds(items, "item", MASKS), MASKS
+    if not short.isEmpty():
+        wanted, masks = wanted.union(_seeds(short, "item", SHORT_MASKS)), MASKS + SHORT_MASKS
+    wanted = materialize(wanted.withColumnRenamed("place", "item_place").distinct(), "seeds")
 
     texts = docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("words")).where("doc_id is not null and words is not null")
-    hits = _seeds(texts, "words").join(_small(wanted), "seed")
+    hits = _seeds(texts, "words", masks).join(_small(wanted), "seed")
     hits = materialize(hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "hits")
 
     found = texts.join(_small(hits), "doc_id").join(_small(items), "item_id")
