@@ -8,8 +8,8 @@ It learns from the URLs that the rules decide and from words that name unwanted
 from __future__ import annotations
 
 import math
-import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,8 @@ UNWANTED = ["adult", "ads", "bet", "bets", "betting", "bingo", "casino", "cheap"
             "pills", "poker", "porn", "sex", "slots", "spam", "torrent", "track", "tracker", "viagra", "warez", "win", "xxx"]
 #: Each unwanted word counts as often as this share of all words that the rules block.
 UNWANTED_SHARE = 0.02
-VOCABULARY = 50_000
+#: Longer runs of letters are not counted as words.
+LONGEST = 30
 
 
 def split_url(url: str) -> tuple[Column, Column]:
@@ -42,24 +43,23 @@ def fitting_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> Co
     return fits
 
 
-def most_frequent(words: DataFrame, size: int = VOCABULARY) -> DataFrame:
-    """The rows (word, n, ...) with the largest `n`, at most about `size` of them.
-
-    Words of one count stay or go together, so only the number of words at each count is sorted."""
-    words = materialize(words, "words")
-    least, taken = 1, 0
-    for n, many in words.groupBy("n").count().orderBy(F.desc("n")).limit(size).collect():
-        if taken and taken + many > size:
-            break
-        least, taken = n, taken + many
-    return words.where(F.col("n") >= least)
+def word_counts(pages: DataFrame, html_col: str) -> DataFrame:
+    """Every `word` in the text of all pages and how often it occurs there, `n`."""
+    text = F.regexp_replace(F.lower(F.col(html_col)), "(?s)<(script|style).*?</\\1>|<[^>]*>", " ")
+    words = pages.select(F.explode(F.split(text, "[^\\p{L}]+")).alias("word")).where(f"length(word) between 1 and {LONGEST}")
+    return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def word_counts(pages: DataFrame, html_col: str) -> dict[str, int]:
-    """The most frequent words in the text of all pages; a bounded table for every worker."""
-    text = F.regexp_replace(F.lower(F.col(html_col)), "(?s)<(script|style).*?</\\1>|<[^>]*>", " ")
-    words = pages.select(F.explode(F.split(text, "[^\\p{L}]+")).alias("word")).where("length(word) between 1 and 30")
-    return {r["word"]: r["n"] for r in most_frequent(words.groupBy("word").agg(F.count("*").alias("n"))).collect()}
+def _with_unwanted(counts: DataFrame) -> DataFrame:
+    """The counts, in which each unwanted word is at least as frequent as the median word."""
+    values = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy("n").collect()
+    left, usual = sum(r["words"] for r in values) // 2, 1
+    for r in values:
+        usual, left = r["n"], left - r["words"]
+        if left < 0:
+            break
+    unwanted = counts.sparkSession.createDataFrame([(w, usual) for w in UNWANTED], "word string, n long")
+    return counts.union(unwanted).groupBy("word").agg(F.max("n").alias("n"))
 
 
 def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
@@ -68,7 +68,7 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     for end in range(1, len(name) + 1):
         best.append(max(
             (best[start][0] + (math.log(counts[w] / total) if (w := name[start:end]) in counts else -math.log(total) - 3.0 * len(w)), start)
-            for start in range(max(0, end - 30), end)))
+            for start in range(max(0, end - LONGEST), end)))
     out, end = [], len(name)
     while end:
         out.append(name[best[end][1] : end])
@@ -76,6 +76,29 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     return out[::-1]
 
 
+def split_pieces(pieces: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct `piece` with its likeliest `words`. Only the counts of its own substrings go to a piece."""
+    total = counts.agg(F.sum("n")).first()[0]
+
+    @F.pandas_udf("array<string>")
+    def likeliest(piece, words, ns):
+        return pd.Series([segment(p, dict(zip(w, n, strict=True)), total) for p, w, n in zip(piece, words, ns, strict=True)], dtype=object)
+
+    parts = f"flatten(transform(sequence(1, length(piece)), i -> transform(sequence(1, least({LONGEST}, length(piece) - i + 1)), l -> substring(piece, i, l))))"
+    found = pieces.select("piece", F.explode(F.array_distinct(F.expr(parts))).alias("word")).join(counts, "word", "left")
+    known = F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n")))
+    return found.groupBy("piece").agg(known.alias("known")).select("piece", likeliest("piece", "known.word", "known.n").alias("words"))
+
+
+def word_weights(seen: DataFrame) -> DataFrame:
+    """The log odds, `weight`, by which each `word` speaks for blocking, from its `block` and `allow` counts."""
+    blocked = seen.agg(F.sum("block")).first()[0] or 0
+    unwanted = seen.sparkSession.createDataFrame([(w, max(1.0, UNWANTED_SHARE * blocked), 0.0) for w in UNWANTED], "word string, block double, allow double")
+    known = materialize(seen.select("word", "block", "allow").union(unwanted).groupBy("word").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")), "word-classes")
+    block, allow = known.agg(F.sum("block") + F.count("*"), F.sum("allow") + F.count("*")).first()
+    return known.select("word", (F.log((F.col("block") + 1) / block) - F.log((F.col("allow") + 1) / allow)).alias("weight"))
+
+
 def judge_urls(
     pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
 ) -> DataFrame:
@@ -83,32 +106,21 @@ def judge_urls(
 
     Without a rule, naive Bayes decides, with equal chances for both before it reads a word. A null or
     blank URL has no words and is allowed. Rows that repeat are judged each."""
-    counts = word_counts(pages, html_col)
-    usual = sorted(counts.values())[len(counts) // 2] if counts else 1
-    counts |= {w: max(usual, counts.get(w, 0)) for w in UNWANTED}
-    total = sum(counts.values())
-
-    @F.pandas_udf("array<string>")
-    def words(host, path):
-        parts = (host + "/" + path).map(lambda s: re.findall(r"[^\W\d_]+", s.lower()))
-        split = {p: segment(p, counts, total) for p in {p for ps in parts for p in ps}}
-        return parts.map(lambda ps: [w for p in ps for w in split[p]])
-
     host, path = split_url(url_col)
-    read = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    ruled = read.withColumn("fits", fitting_rule(rules, F.col("host"), F.col("path")))
-
-    seen = ruled.where("fits is not null").select(F.explode(words("host", "path")).alias("word"), "fits.verdict")
-    seen = seen.groupBy("word").agg(F.count_if(F.col("verdict") == "block").alias("block"), F.count("*").alias("n"))
-    known = {r["word"]: (r["block"], r["n"] - r["block"]) for r in most_frequent(seen).collect()}
-    blocked = sum(b for b, _ in known.values())
-    known |= {w: (known.get(w, (0, 0))[0] + max(1.0, UNWANTED_SHARE * blocked), known.get(w, (0, 0))[1]) for w in UNWANTED}
-    blocked, allowed = (sum(v[k] for v in known.values()) + len(known) for k in (0, 1))
-    weight = {w: math.log((b + 1) / blocked) - math.log((a + 1) / allowed) for w, (b, a) in known.items()}
-
-    @F.pandas_udf("double")
-    def score(found):
-        return found.map(lambda ws: sum(weight.get(w, 0.0) for w in ws))
-
-    judged = F.when(F.col("fits").isNotNull(), F.col("fits.verdict")).when(score(words("host", "path")) > 0, "block").otherwise("allow")
-    return ruled.select(id_col, "host", "path", F.col("fits.rule").alias("rule"), judged.alias("verdict"))
+    read = pages.select(F.col(id_col), host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("_row"))
+    ruled = materialize(read.withColumn("fits", fitting_rule(rules, F.col("host"), F.col("path"))), "urls")
+    letters = F.split(F.lower(F.concat("host", F.lit("/"), "path")), "[^\\p{L}]+")
+    pieces = ruled.select("_row", "fits", F.explode(letters).alias("piece")).where("piece != ''")
+
+    # each distinct piece once, with how many URLs of either verdict hold it
+    verdict = F.col("fits.verdict")
+    distinct = materialize(pieces.groupBy("piece").agg(F.count_if(verdict == "block").alias("block"), F.count_if(verdict != "block").alias("allow")), "pieces")
+    counts = materialize(_with_unwanted(materialize(word_counts(pages, html_col), "words")), "word-counts")
+    words = materialize(split_pieces(distinct, counts).join(distinct, "piece").select("piece", "block", "allow", F.explode("words").alias("word")), "piece-words")
+
+    seen = words.where("block + allow > 0").groupBy("word").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
+    weights = words.join(word_weights(seen), "word").groupBy("piece").agg(F.sum("weight").alias("weight"))
+    scores = pieces.where("fits is null").join(weights, "piece").groupBy("_row").agg(F.round(F.sum("weight"), 9).alias("score"))
+
+    judged = F.when(F.col("fits").isNotNull(), verdict).when(F.col("score") > 0, "block").otherwise("allow")
+    return ruled.join(scores, "_row", "left").select(id_col, "host", "path", F.col("fits.rule").alias("rule"), judged.alias("verdict"))
