@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wattpanel.jobs.imputation import candidates
 from wattpanel.plans import impute as M
 
 
@@ -59,3 +60,11 @@ def test_capped_refit_keeps_observed_values(features):
             assert r.mw_final == observed[r.facility_id]
         else:
             assert r.mw_final == r.mw_pred
+
+
+def test_rounds_are_chosen_by_held_out_error(spark, features):
+    assert [c.rounds for c in candidates(spark)] == [2000, 800]
+    most = M.Candidate("B", True, 2, 40)
+    chosen = M.tuned(most, M.training_rows(features))
+    assert 8 < chosen.rounds <= 40 and chosen.depth == most.depth
+    assert M.tuned(most, M.training_rows(features.where("mw_high > 0").limit(1))) == most

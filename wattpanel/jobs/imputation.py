@@ -13,13 +13,13 @@ from wattpanel.plans.warehouse import Warehouse
 from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, TableStore, landing_store, materialize, store_root
 
-#: Boosting rounds of every candidate, as a session setting.
+#: The most boosting rounds that a candidate may take, as a session setting.
 ROUNDS_CONF = "spark.wattpanel.imputation.rounds"
 
 
 def candidates(spark: SparkSession) -> list[M.Candidate]:
-    rounds = int(spark.conf.get(ROUNDS_CONF, "8"))
-    return M.default_candidates(rounds, rounds)
+    rounds = spark.conf.get(ROUNDS_CONF, None)
+    return M.default_candidates(int(rounds), int(rounds)) if rounds else M.default_candidates()
 
 
 class Imputation:
@@ -85,7 +85,7 @@ def imputer_model_selection(spark: SparkSession, landing: str) -> DataFrame:
 def impute_capped(spark: SparkSession, landing: str) -> DataFrame:
     """The selected candidate refit on all known rows, predictions capped."""
     job = Imputation(spark, landing)
-    return M.impute_capped(job.features, job.chosen)
+    return M.impute_capped(job.features, M.tuned(job.chosen, M.training_rows(job.features)))
 
 
 def impute_facility_mw(spark: SparkSession, landing: str) -> DataFrame:

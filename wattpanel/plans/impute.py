@@ -11,12 +11,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,8 @@ NUM_FEATURES = ["facility_size_sqft", "property_size_acres", "number_of_generato
 CAT_FEATURES = ["state", "purpose", "power_source", "cooling_type", "cooling_source", "dedicated_power_plant"]
 SEED = 42
 FOLDS = 5
+#: Rounds of the first trial fit; each further one has twice as many.
+TRIAL_ROUNDS = 32
 CAP_QUANTILE = 0.995
 CAP_FACTOR = 1.5
 TARGET_TRANSFORM = "log1p(mw_high)"
@@ -50,7 +52,7 @@ class NoModel(ValueError):
 
 @dataclass(frozen=True)
 class Candidate:
-    """A boosted-tree imputer: categorical handling, depth, learning rate, rounds."""
+    """A boosted-tree imputer: categorical handling, depth, learning rate, and rounds, or the most rounds until it is tuned."""
 
     name: str
     one_hot: bool
@@ -59,7 +61,7 @@ class Candidate:
     rate: float = 0.05
 
 
-def default_candidates(rounds_a: int = 8, rounds_b: int = 8) -> list[Candidate]:
+def default_candidates(rounds_a: int = 2000, rounds_b: int = 800) -> list[Candidate]:
     """A: categoricals used natively by the trees, depth 8. B: one-hot categoricals, depth 6."""
     return [Candidate("A", False, 8, rounds_a), Candidate("B", True, 6, rounds_b)]
 
@@ -151,9 +153,28 @@ def build_pipeline(c: Candidate, numerics: list[str], bins: int) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def tuned(c: Candidate, rows: DataFrame, bins: int | None = None) -> Candidate:
+    """The candidate with the number of rounds, up to its own, that has the least squared error on a
+    part of the training rows set aside. Trial fits grow until the best round lies in their first half.
+    Rows too few to set any aside leave the candidate as it is."""
+    rows = materialize(rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(SEED + 1), "facility_id"), F.lit(FOLDS))), "tuning")
+    parts = rows.agg(F.min("_part").alias("low"), F.max("_part").alias("high")).first()
+    if parts["low"] == parts["high"]:
+        return c
+    fit_rows, held = rows.where(F.col("_part") != parts["low"]), rows.where(F.col("_part") == parts["low"])
+    numerics, bins, rounds = usable_numerics(fit_rows), bins or category_bins(rows), min(TRIAL_ROUNDS, c.rounds)
+    while True:
+        model = build_pipeline(replace(c, rounds=rounds), numerics, bins).fit(fit_rows)
+        errors = model.stages[-1].evaluateEachIteration(PipelineModel(model.stages[:-1]).transform(held), "squared")
+        best = errors.index(min(errors)) + 1
+        if rounds == c.rounds or 2 * best <= rounds:
+            return replace(c, rounds=best)
+        rounds = min(2 * rounds, c.rounds)
+
+
 def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Per candidate and training facility: its fold, observed MW, and the prediction of
-    the model fitted without that fold, mapped back by expm1. A candidate that Spark rejects
+    the model tuned and fitted without that fold, mapped back by expm1. A candidate that Spark rejects
     for these rows is skipped with a warning; other failures, such as lost executors, raise."""
     train = materialize(training_rows(features, folds, seed), "training")
     if train.select("fold").distinct().count() < 2:
@@ -165,7 +186,7 @@ def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = F
             preds = []
             for k in range(folds):
                 fit_rows, score_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-                model = build_pipeline(c, usable_numerics(fit_rows), bins).fit(fit_rows)
+                model = build_pipeline(tuned(c, fit_rows, bins), usable_numerics(fit_rows), bins).fit(fit_rows)
                 preds.append(model.transform(score_rows).select(
                     F.lit(c.name).alias("candidate"), "facility_id", "fold",
                     F.col("mw_high").alias("mw_observed"), F.expm1("prediction").alias("oof_pred"),
@@ -245,7 +266,7 @@ def impute_facility_mw(lines: DataFrame, raw: DataFrame, candidates: list[Candid
     try:
         scores = select_model(out_of_fold(feats, candidates), [c.name for c in candidates])
         best = scores.where("selected").first()
-        chosen = next(c for c in candidates if c.name == best["candidate"])
+        chosen = tuned(next(c for c in candidates if c.name == best["candidate"]), training_rows(feats))
         algorithm, metrics = chosen.name, {m: best[m] for m in ("rmse", "mae", "r2")}
         params |= {"max_depth": chosen.depth, "learning_rate": chosen.rate, "rounds": chosen.rounds, "one_hot": chosen.one_hot}
         capped = impute_capped(feats, chosen)
