@@ -22,10 +22,10 @@ from wattpanel.sources.store import materialize
 BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents whose id isn't among `ids`; those without an id stay."""
     ids = materialize(ids.distinct(), "dropped-ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    return _without(docs, group_similar_documents(docs).where("component_id != doc_id").select("doc_id"))
+    """Keep one document of each group of near copies, that with the least id; null ids come last.
+
+    Rows are told apart by numbers of their own, since ids may be missing or occur twice."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = group_similar_documents(rows, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    members = materialize(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return _without(rows, members.select("_row").join(first, "_row", "left_anti"), "_row").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +54,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return _without(docs, find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id"))
+    return _without(docs, find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

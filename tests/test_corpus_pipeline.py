@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline on made-up documents."""
+
+from corpus_pipeline import one_of_each_group
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    text = {k: " ".join(f"{k}{j}" for j in range(40)) for k in "abcdef"}
+    rows = [
+        (5, text["a"]), (5, text["a"]), (3, text["b"]), (7, text["b"]), (7, text["c"]), (None, text["d"]), (9, text["d"] + " end"),
+        (None, text["e"]), (None, text["e"]), (8, text["f"]), (2, text["f"]), (10, None), (10, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(5, text["a"]), (3, text["b"]), (7, text["c"]), (9, text["d"] + " end"), (None, text["e"]), (2, text["f"]), (10, None), (10, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
