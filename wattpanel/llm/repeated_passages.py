@@ -1,11 +1,11 @@
 """Remove passages that an earlier document already holds, word for word.
 
-The repeats are read off suffix trees of the corpus. A suffix is a document's words from one
-position on; only its first `window` words matter here, so the trees end at that depth. Suffixes are
+A suffix is a document's words from one position on; only its first `window` words matter here, and
+equal hashes of them tell equal suffixes, so no suffix tree is needed. Suffixes are
 split into groups by a prefix of their words, and the prefix is longer where a short one would gather
-too many suffixes: one word, then three, then the whole window. A group is one subtree and fits in
-memory. Its nodes at full depth with suffixes from several documents are the repeats, and
-neighbouring repeats join to maximal ones.
+too many suffixes: one word, then three, then the whole window. A group fits in
+memory. Its equal suffixes from several documents are the repeats, and neighbouring repeats join to
+maximal ones.
 """
 
 from __future__ import annotations
