@@ -32,3 +32,10 @@ def test_held_out_accuracy_and_odd_texts(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identify_language(empty, train_language_model(empty)).count() == 0
+
+
+def test_copies_of_one_text_count_once(spark):
+    """Made-up labels, each with 40 copies of a single text."""
+    rows = [(k, f"text number {label} of its own", label) for label in "abcdefghijkl" for k in range(40)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows_per_language=10)
+    assert model.languages == list("abcdefghijkl")

@@ -61,14 +61,16 @@ def train_language_model(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     rows_per_language: int = 1500, subwords: int = 384, width: int = 16, epochs: int = 6, rate: float = 4.0,
 ) -> LanguageModel:
-    """Fit on about `rows_per_language` rows of each label, chosen by a hash of the text, and
+    """Fit on about `rows_per_language` distinct texts of each label, chosen by a hash of the text, and
     `subwords` places spread over each whole text. Rows without text or label are left out."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    counts = rows.groupBy("lang").count().collect()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = rows.select("hash", "lang").distinct().groupBy("lang").count().collect()
     if not counts:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.5)
     share = F.create_map(*(F.lit(v) for r in counts for v in (r["lang"], min(1.0, rows_per_language / r["count"]))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = chosen.groupBy("hash", "lang").agg(F.first("text").alias("text")).select("text", "lang")
     sample = chosen.mapInArrow(lambda b: _sampled_subwords(b, subwords), "subwords binary, lang string").collect()
     sample.sort(key=lambda r: (bytes(r["subwords"]), r["lang"]))
     rng = np.random.default_rng(0)
