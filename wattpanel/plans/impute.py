@@ -14,9 +14,11 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.classify import reconciled_label, reconciled_rank, size_class
 from wattpanel.functions.coerce import feature_number, strict_number
 from wattpanel.functions.text import trimmed, clean_text, strip_ws
-from wattpanel.operators.merge import merge, upsert
+from wattpanel.operators.merge import merge
 from wattpanel.operators.stats import exact_quantiles, null_safe_join, scalar_quantiles
 from wattpanel.plans.stage import FACILITY_STAGE_COLUMNS, operating_facilities
 from wattpanel.sources.store import TableStore, materialize
@@ -34,8 +36,10 @@ NUM_FEATURES = ["facility_size_sqft", "property_size_acres", "number_of_generato
 CAT_FEATURES = ["state", "purpose", "power_source", "cooling_type", "cooling_source", "dedicated_power_plant"]
 SEED = 42
 FOLDS = 5
-#: Rounds of the first trial fit; each further one has twice as many.
-TRIAL_ROUNDS = 32
+#: Boosting stops when a round lowers the error on rows set aside by less than this share of it.
+LEAST_GAIN = 1e-4
+#: Models fitted side by side; each is a chain of short Spark jobs.
+PARALLEL_FITS = 10
 CAP_QUANTILE = 0.995
 CAP_FACTOR = 1.5
 TARGET_TRANSFORM = "log1p(mw_high)"
@@ -132,7 +136,10 @@ def category_bins(train: DataFrame) -> int:
     return max(32, max((row[c] or 0) for c in CAT_FEATURES) + 2)
 
 
-def build_pipeline(c: Candidate, numerics: list[str], bins: int) -> Pipeline:
+def build_pipeline(c: Candidate, numerics: list[str], bins: int, set_aside: str | None = None) -> Pipeline:
+    """Feature preparation and boosted trees; with `set_aside`, a flag column, boosting stops as soon as
+    the error on the flagged rows no longer falls."""
+    stopping = {"validationIndicatorCol": set_aside, "validationTol": LEAST_GAIN} if set_aside else {}
     stages = []
     num_in = numerics
     if numerics:
@@ -148,52 +155,57 @@ def build_pipeline(c: Candidate, numerics: list[str], bins: int) -> Pipeline:
     stages.append(VectorAssembler(inputCols=[*num_in, *cat_in], outputCol="features", handleInvalid="keep"))
     stages.append(GBTRegressor(
         featuresCol="features", labelCol="label", maxDepth=c.depth, stepSize=c.rate, maxIter=c.rounds,
-        maxBins=bins, seed=SEED, lossType="squared",
+        maxBins=bins, seed=SEED, lossType="squared", **stopping,
     ))
     return Pipeline(stages=stages)
 
 
 def tuned(c: Candidate, rows: DataFrame, bins: int | None = None) -> Candidate:
-    """The candidate with the number of rounds, up to its own, that has the least squared error on a
-    part of the training rows set aside. Trial fits grow until the best round lies in their first half.
-    Rows too few to set any aside leave the candidate as it is."""
-    rows = materialize(rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(SEED + 1), "facility_id"), F.lit(FOLDS))), "tuning")
+    """The candidate with the number of rounds after which the squared error on a part of the training
+    rows, set aside, stops falling; at most its own number. Rows too few to set any aside leave the
+    candidate as it is."""
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(SEED + 1), "facility_id"), F.lit(FOLDS)))
     parts = rows.agg(F.min("_part").alias("low"), F.max("_part").alias("high")).first()
     if parts["low"] == parts["high"]:
         return c
-    fit_rows, held = rows.where(F.col("_part") != parts["low"]), rows.where(F.col("_part") == parts["low"])
-    numerics, bins, rounds = usable_numerics(fit_rows), bins or category_bins(rows), min(TRIAL_ROUNDS, c.rounds)
-    while True:
-        model = build_pipeline(replace(c, rounds=rounds), numerics, bins).fit(fit_rows)
-        errors = model.stages[-1].evaluateEachIteration(PipelineModel(model.stages[:-1]).transform(held), "squared")
-        best = errors.index(min(errors)) + 1
-        if rounds == c.rounds or 2 * best <= rounds:
-            return replace(c, rounds=best)
-        rounds = min(2 * rounds, c.rounds)
+    rows = rows.withColumn("_set_aside", F.col("_part") == parts["low"])
+    model = build_pipeline(c, usable_numerics(rows), bins or category_bins(rows), set_aside="_set_aside").fit(rows)
+    return replace(c, rounds=model.stages[-1].getNumTrees)
 
 
 def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Per candidate and training facility: its fold, observed MW, and the prediction of
-    the model tuned and fitted without that fold, mapped back by expm1. A candidate that Spark rejects
-    for these rows is skipped with a warning; other failures, such as lost executors, raise."""
-    train = materialize(training_rows(features, folds, seed), "training")
+    the model tuned and fitted without that fold, mapped back by expm1. All folds of all candidates
+    are fitted side by side. A candidate that Spark rejects for these rows is skipped with a warning;
+    other failures, such as lost executors, raise."""
+    train = materialize(training_rows(features, folds, seed).hint("rebalance"), "training")
     if train.select("fold").distinct().count() < 2:
         raise NoModel("too few known capacities to hold any out")
     bins = category_bins(train)
-    parts = []
-    for c in candidates:
+
+    def predict(task: tuple[Candidate, int]) -> DataFrame | IllegalArgumentException:
+        c, k = task
+        fit_rows, score_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
         try:
-            preds = []
-            for k in range(folds):
-                fit_rows, score_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-                model = build_pipeline(tuned(c, fit_rows, bins), usable_numerics(fit_rows), bins).fit(fit_rows)
-                preds.append(model.transform(score_rows).select(
-                    F.lit(c.name).alias("candidate"), "facility_id", "fold",
-                    F.col("mw_high").alias("mw_observed"), F.expm1("prediction").alias("oof_pred"),
-                ))
-            parts.append(materialize(reduce(lambda a, b: a.unionByName(b), preds), "oof"))
+            model = build_pipeline(tuned(c, fit_rows, bins), usable_numerics(fit_rows), bins).fit(fit_rows)
+            return materialize(model.transform(score_rows).select(
+                F.lit(c.name).alias("candidate"), "facility_id", "fold",
+                F.col("mw_high").alias("mw_observed"), F.expm1("prediction").alias("oof_pred"),
+            ), "oof")
         except IllegalArgumentException as error:
-            log.warning("imputation candidate %s skipped: %s", c.name, error)
+            return error
+
+    tasks = [(c, k) for c in candidates for k in range(folds)]
+    with ThreadPool(PARALLEL_FITS) as pool:
+        done = pool.map(inheritable_thread_target(train.sparkSession)(predict), tasks, chunksize=1)
+    parts = []
+    for i, c in enumerate(candidates):
+        found = done[i * folds : (i + 1) * folds]
+        errors = [x for x in found if isinstance(x, IllegalArgumentException)]
+        if errors:
+            log.warning("imputation candidate %s skipped: %s", c.name, errors[0])
+        else:
+            parts += found
     if not parts:
         raise NoModel("no imputation candidate could be fitted")
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -342,11 +354,6 @@ def record_run(store: TableStore, run: ImputationRun) -> tuple[DataFrame, DataFr
     return runs, results if stored is None else stored
 
 
-def record_results(results: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert result rows on (run_id, facility_id)."""
-    return upsert(results, batch, ["run_id", "facility_id"])
-
-
 def backfill_result_columns(results: DataFrame, inserted_at: Column | None = None) -> DataFrame:
     """Bring result rows of an older layout to the current one: add missing columns and
     fill mw_imputed from mw_pred, else the diagnostics' mw_final, else their mw_pred."""
@@ -395,5 +402,3 @@ def stage_facilities_imputed(raw: DataFrame, staged: DataFrame, runs: DataFrame,
     ).select(*FACILITY_STAGE_COLUMNS)
     guard = F.coalesce(F.col("old.mw_source"), F.lit("")) != "reported"
     return merge(staged, batch, ["facility_id"], guard=guard)
-
-
