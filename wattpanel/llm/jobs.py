@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from wattpanel.llm.decontamination import find_benchmark_passages
 from wattpanel.llm.language_id import identify_language, train_language_model
+from wattpanel.llm.lexical_search import rank_documents
 from wattpanel.llm.licences import find_licences
+from wattpanel.llm.minhash_dedup import find_near_duplicates
 from wattpanel.llm.ngram_join import group_similar_documents
 from wattpanel.llm.packing import pack_documents
 from wattpanel.llm.repeated_passages import remove_repeated_passages
@@ -87,3 +89,13 @@ def section_token_counts(spark: SparkSession, folder: str, tokenizers: str | Non
     """Tokens of every line of all documents; `tokenizers` is the folder of rank files, by default TOKENIZER_DIR."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return count_section_tokens(_table(spark, folder, "documents"), path)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item's text."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by word pairs, four fifths of them shared, and whether it stays as the group's first."""
+    return find_near_duplicates(_table(spark, folder, "documents"))

@@ -67,11 +67,13 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = stop
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and each text's first word (one more entry than texts)."""
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and each text's first word (one more entry than texts).
+
+    `between` flags the 256 byte values that are in no word."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    outside = SPACE[data]
+    outside = between[data]
     cut = np.zeros(len(data) + 1, bool)  # between this byte and the one before, a word can't go on
     cut[offsets] = True
     cut[1:] |= np.append(outside[1:], True)
