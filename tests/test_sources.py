@@ -9,7 +9,7 @@ import pytest
 
 from wattpanel.plans import ingest
 from wattpanel.sources.landing import read_csv_export, read_snapshot
-from wattpanel.sources.store import RunFolder, TableStore
+from wattpanel.sources.store import RunFolder, TableStore, drop_layer, materialize
 
 
 def test_csv_export_keeps_quoted_line_breaks(spark):
@@ -117,3 +117,13 @@ def test_store_replaces_only_touched_slices(spark, tmp_path):
     assert store._manifest()[1]["t"]["a"] == untouched
     assert [tuple(r) for r in store.read("t", ["b"]).collect()] == [("b", 2)]
     assert store.read("t", ["x"]) is None and store.read("other") is None
+
+
+def test_only_own_layers_can_be_dropped(spark, tmp_path):
+    layer = materialize(spark.range(5), "trial")
+    again = spark.read.parquet(*layer.inputFiles())
+    drop_layer(again)
+    assert again.count() == 5
+    files = layer.inputFiles()
+    drop_layer(layer)
+    assert files and not any(os.path.exists(f.removeprefix("file://").removeprefix("file:")) for f in files)

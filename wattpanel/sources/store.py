@@ -14,6 +14,7 @@ import json
 import tempfile
 import time
 import uuid
+import weakref
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,23 @@ def materialize(df: DataFrame, name: str = "layer", compression: str = "snappy")
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/wattpanel-layers/{name}-{uuid.uuid4().hex}"
     df.write.mode("error").option("compression", compression).parquet(path)
-    return spark.read.parquet(path)
+    layer = spark.read.parquet(path)
+    _layers[layer] = path
+    return layer
+
+
+#: Folder of each layer that this process stored and still refers to.
+_layers: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def drop_layer(layer: DataFrame) -> None:
+    """Delete the folder of a DataFrame that `materialize` returned, once no later step reads it.
+
+    Anything else, such as a table that is only read, is left alone."""
+    path = _layers.pop(layer, None)
+    if path:
+        fs, folder = _fs(layer.sparkSession, path)
+        fs.delete(folder, True)
 
 
 def store_root(spark: SparkSession) -> str:
