@@ -25,7 +25,7 @@ def test_finds_planted_passages_only(spark):
     rows += [(1000, None, "x"), (1001, "", "x"), (None, items[0][1], "x"), (1002, items[1][1], "x"), (1002, items[1][1], "x"), (1003, "the of " * 20_000, "x")]
     want.add((1002, 1))
     docs = spark.createDataFrame(rows, "doc_id long, text string, words string")
-    bench = spark.createDataFrame([*items, (98, None), (99, "too short")], "item_id long, text string")
+    bench = spark.createDataFrame([*items, (98, None), (99, "not in any text")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, bench).collect()}
     assert got == want
 
@@ -47,3 +47,14 @@ def test_finds_every_passage_with_a_quarter_replaced(spark):
     bench = spark.createDataFrame([(n, " ".join(words) + ".") for n, words in items.items()], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.matched, r.item_words) for r in find_benchmark_passages(docs, bench).collect()}
     assert got == {(k, n, n - len(at), n) for k, (n, at) in enumerate(spoilt)}
+
+
+def test_items_of_a_few_words_must_stand_word_for_word(spark):
+    """Made-up items of one to seven words, whole and with the last word replaced."""
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in range(1, 8)}
+    rows = [(n, "Before, " + " ".join(words).upper() + "!") for n, words in items.items()]
+    rows += [(10 + n, " ".join([*words[:-1], "other"])) for n, words in items.items()] + [(30, "w1x0"), (31, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([*((str(n), " ".join(words)) for n, words in items.items()), ("none", " .")], "item_id string, text string")
+    got = {tuple(r) for r in find_benchmark_passages(docs, bench).collect()}
+    assert got == {(n, str(n), n, n) for n in items} | {(30, "1", 1, 1)}

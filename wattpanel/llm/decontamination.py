@@ -18,8 +18,8 @@ FULL = 13
 #: Passages of 8 to 12 words have fewer places for a mask, so they need these as well.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 2, 4, 5), (1, 3, 4, 5), (3, 4, 6, 7))
 SPAN = 8
-#: A side of a join is broadcast up to this many rows, of at most 40 bytes each.
-BROADCAST_ROWS = 200_000
+#: A side of a join is broadcast up to this many bytes.
+BROADCAST_BYTES = 8 << 20
 
 
 def _words(text: str) -> Column:
@@ -27,20 +27,33 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text)), "[^\\p{L}\\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, words: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
-    """The other columns of `rows` with `place` and `seed`: the hash of each mask at every place of the word array.
+def _seeds(rows: DataFrame, words: str, masks: tuple[tuple[int, ...], ...], span: int = SPAN) -> DataFrame:
+    """The other columns of `rows` with `place` and `seed`: the hash of each mask at every place of the word
+    array that has `span` words from there on.
 
     Each word is hashed once; the masks then read hashes in compiled code, a place at a time."""
     others = [c for c in rows.columns if c != words]
     hashed = rows.select(*others, F.transform(words, lambda w: F.xxhash64(w)).alias("_hashes"))
-    places = F.expr(f"if(size(_hashes) >= {SPAN}, sequence(0, size(_hashes) - {SPAN}), array())")
+    places = F.expr(f"if(size(_hashes) >= {span}, sequence(0, size(_hashes) - {span}), array())")
     seeds = [F.xxhash64(F.lit(sum(1 << o for o in mask)), *(F.col("_hashes")[F.col("place") + o] for o in mask)) for mask in masks]
     return hashed.select(*others, "_hashes", F.explode(places).alias("place")).select(*others, "place", F.explode(F.array(*seeds)).alias("seed"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its counted rows are few, else leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, row_bytes: str = "40") -> DataFrame:
+    """Broadcast a stored table if its rows are small together, else leave the join to Spark."""
+    return F.broadcast(df) if (df.agg(F.sum(F.expr(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES else df
+
+
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Where items of fewer words than a mask spans stand in a text, word for word."""
+    lengths = [r[0] for r in items.where(F.size("item").between(1, SPAN - 1)).select(F.size("item")).distinct().collect()]
+    found = texts.sparkSession.createDataFrame([], "doc_id string, item_id string, shift int")
+    found = found.select(F.col("doc_id").cast(texts.schema["doc_id"].dataType), F.col("item_id").cast(items.schema["item_id"].dataType), "shift")
+    for n in sorted(lengths):
+        every = (tuple(range(n)),)
+        wanted = materialize(_seeds(items.where(F.size("item") == n), "item", every, n).select("item_id", "seed"), "short-items")
+        found = found.union(_seeds(texts, "words", every, n).join(_small(wanted), "seed").select("doc_id", "item_id", "place"))
+    return found
 
 
 def find_benchmark_passages(
@@ -52,8 +65,9 @@ def find_benchmark_passages(
 
     A passage is `window` neighbouring words of the item, or all of a shorter one, of which at least
     `percent` in a hundred stand in the document at the same distances. Case and punctuation don't
-    count. With a `percent` of 75 or more, every such pair is found. Items and texts of under eight words are never found, nor are rows with a null id or text. Rows
-    with one id count as one document."""
+    count. With a `percent` of 75 or more, every such pair is found. An item of under eight words must stand
+    there word for word. Rows with a null id or text, and items without words, are never found. Rows with
+    one id count as one document."""
     items = materialize(benchmark.select(F.col(item_col).alias("item_id"), _words(item_text_col).alias("item")).where("item_id is not null and item is not null").distinct(), "items")
     short = items.where(F.least(F.size("item"), F.lit(window)) < FULL)
     wanted, masks = _seeds(items, "item", MASKS), MASKS
@@ -63,9 +77,11 @@ def find_benchmark_passages(
 
     texts = docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("words")).where("doc_id is not null and words is not null")
     hits = _seeds(texts, "words", masks).join(_small(wanted), "seed")
-    hits = materialize(hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "hits")
+    hits = hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).union(_whole_items(texts, items))
+    hits = materialize(hits.distinct(), "hits")
 
-    found = texts.join(_small(hits), "doc_id").join(_small(items), "item_id")
+    text_bytes = "aggregate(item, 40L, (sum, word) -> sum + 16 + octet_length(word))"
+    found = texts.join(_small(hits), "doc_id").join(_small(items, text_bytes), "item_id")
     equal = F.expr("transform(item, (w, j) -> if(get(words, j + shift) = w, 1, 0))")
     width = f"least({window}, size(item))"
     passage = F.expr(f"exists(sequence(1, size(item) - {width} + 1), s -> aggregate(slice(equal, s, {width}), 0, (a, x) -> a + coalesce(x, 0)) * 100 >= {percent} * {width})")
