@@ -16,6 +16,7 @@ from wattpanel.plans import diagnostics as D
 from wattpanel.plans import openings
 from wattpanel.plans import regression as R
 from wattpanel.plans import sensitivity as S
+from wattpanel.plans.bootstrap import wild_cluster_test
 from wattpanel.plans.warehouse import Warehouse
 from wattpanel.sources.landing import read_landed
 from wattpanel.sources.store import RunFolder, materialize
@@ -291,3 +292,6 @@ def residual_diagnostics(spark: SparkSession, landing: str) -> DataFrame:
     return out
 
 
+def wild_bootstrap_test(spark: SparkSession, landing: str) -> DataFrame:
+    """The exposure effect tested by a wild bootstrap over states."""
+    return wild_cluster_test(Model(spark, landing).sample)

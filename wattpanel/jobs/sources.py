@@ -41,6 +41,11 @@ def retail_total_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     return audit.retail_total_reconciliation(read_landed(spark, landing, "retail_pages"))
 
 
+def missing_page_ranges(spark: SparkSession, landing: str) -> DataFrame:
+    """Record ranges that requests announced but never delivered, to fetch just these again."""
+    return audit.missing_page_ranges(read_landed(spark, landing, "retail_pages"), read_landed(spark, landing, "ops_pages"))
+
+
 def rejected_retail_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Retail pages that the ingest could not use, so that lost ranges can be fetched again."""
     return audit.rejected_retail_pages(read_landed(spark, landing, "retail_pages"))

@@ -5,7 +5,7 @@ can be judged before it is loaded."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.coerce import is_plain_number, lenient_number, strict_number
@@ -41,14 +41,18 @@ def page_total_reconciliation(pages: DataFrame, records: DataFrame) -> DataFrame
     )
 
 
+def _announced_total() -> Column:
+    """A retail page's total, whether a JSON integer or its text; NULL if it is neither."""
+    total = F.expr("try_variant_get(_v, '$.response.total', 'string')")
+    return F.when(total.rlike("^[+-]?[0-9]+$"), total.try_cast("long"))
+
+
 def retail_total_reconciliation(pages: DataFrame) -> DataFrame:
     """Per retail request: usable and other pages, the announced total, and the records delivered.
 
     A record that the next page repeats counts once against the total."""
     usable = ingest.good_pages(pages).where("_data is not null")
-    total = F.expr("try_variant_get(_v, '$.response.total', 'string')")
-    totals = usable.groupBy("request_id").agg(
-        F.count("*").alias("pages_ok"), F.max(F.when(total.rlike("^[+-]?[0-9]+$"), total.try_cast("long"))).alias("announced_total"))
+    totals = usable.groupBy("request_id").agg(F.count("*").alias("pages_ok"), F.max(_announced_total()).alias("announced_total"))
     records = ingest.retail_records(pages).groupBy("request_id").agg(
         F.count("*").alias("delivered"), F.count_distinct(F.struct("period", "stateid", "sectorid")).alias("distinct_records"))
     requests = pages.groupBy("request_id").agg(F.count_distinct("page_id").alias("pages"))
@@ -70,6 +74,33 @@ def rejected_retail_pages(pages: DataFrame) -> DataFrame:
         F.coalesce("recovered", F.lit(False)).alias("recovered"), "body")
 
 
+def missing_page_ranges(retail_pages: DataFrame, ops_pages: DataFrame) -> DataFrame:
+    """The runs of record positions that each request announced but no usable page delivered.
+
+    A page delivers from its offset on as many positions as it has records, its length at most. A request
+    that never told its total has one run without an end, from 0."""
+    usable = ingest.good_pages(retail_pages).where("_data is not null")
+    sources = {
+        "retail": (retail_pages, usable.select("request_id", "offset", "length", F.size("_data").alias("n"), _announced_total().alias("total"))),
+        "operations": (ops_pages, ops_pages.where("http_status = 200").select("request_id", "offset", "length", F.col("rows_returned").alias("n"), "total")),
+    }
+    parts = []
+    for source, (pages, good) in sources.items():
+        totals = good.groupBy("request_id").agg(F.max("total").cast("long").alias("total"))
+        requests = pages.select("request_id").distinct().join(totals, "request_id", "left")
+        covered = good.select("request_id", F.col("offset").cast("long").alias("low"), (F.col("offset") + F.least("n", "length")).cast("long").alias("high"))
+        parts.append(requests.join(covered.where("high > low").distinct(), "request_id", "left").withColumn("source", F.lit(source)))
+    rows = parts[0].unionByName(parts[1])
+    # an empty interval at the total closes the last gap
+    ends = rows.select("source", "request_id", "total", F.col("total").alias("low"), F.col("total").alias("high")).distinct()
+    before = Window.partitionBy("source", "request_id").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    known = rows.where("total is not null and low < total").unionByName(ends.where("total is not null"))
+    gaps = known.withColumn("reached", F.coalesce(F.max("high").over(before), F.lit(0).cast("long"))).where("reached < low")
+    unknown = rows.where("total is null").select("source", "request_id").distinct()
+    return gaps.select("source", "request_id", F.col("reached").alias("range_start"), F.col("low").alias("range_end")).unionByName(
+        unknown.select("source", "request_id", F.lit(0).cast("long").alias("range_start"), F.lit(None).cast("long").alias("range_end")))
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
     """Change-detection hash of every delivered operations record (copies once)."""
     return records.select("page_id", "row_no", row_hash(ingest.OPS_HASH_COLUMNS).alias("row_hash")).dropDuplicates(

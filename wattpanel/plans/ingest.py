@@ -63,9 +63,11 @@ def good_pages(pages: DataFrame) -> DataFrame:
     """Pages fetched with status 200, one row per page_id, body parsed into a VARIANT.
 
     The row hash needs numbers as delivered, but parsers turn 12.50 into 12.5, so numbers are
-    put in quotes first. A page whose data is no array has none."""
+    put in quotes first. Quotes would also hide malformed numbers, so the body must parse without them
+    too. A page whose data is no array has none."""
     ok = pages.where(F.col("http_status") == 200).dropDuplicates(["page_id"])
-    return ok.withColumn("_v", F.try_parse_json(quoted_numbers("body"))).withColumn(
+    parsed = F.when(F.try_parse_json("body").isNotNull(), F.try_parse_json(quoted_numbers("body")))
+    return ok.withColumn("_v", parsed).withColumn(
         "_data", F.expr("try_variant_get(_v, '$.response.data', 'array<variant>')")
     )
 
