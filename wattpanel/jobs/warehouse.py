@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.text import trimmed
 
-from wattpanel.plans import ingest, mart, openings, stage, vintages
+from wattpanel.plans import increments, ingest, mart, openings, stage, vintages
 from wattpanel.plans.warehouse import Warehouse
 from wattpanel.sources.landing import read_landed
-from wattpanel.sources.store import RunFolder, landing_store
+from wattpanel.sources.store import RunFolder, TableStore, landing_store, store_root
 
 
 def build(spark: SparkSession, landing: str) -> Warehouse:
@@ -147,7 +148,8 @@ def time_bounds(spark: SparkSession, landing: str) -> DataFrame:
     per = tagged.unionByName(both).groupBy("source").agg(
         F.min("month_date").alias("min_month"), F.max("month_date").alias("max_month")
     )
-    return per.select(
+    sources = spark.createDataFrame([("retail",), ("controls",), ("all",)], "source string")
+    return sources.join(per, "source", "left").select(
         "source", "min_month", "max_month",
         (F.months_between("max_month", "min_month").cast("int") + 1).alias("n_months"),
     )
@@ -173,3 +175,16 @@ def panel_vintage_changes(spark: SparkSession, landing: str, as_of: datetime = d
     """How revisions and late deliveries since a date changed the panel."""
     w = build(spark, landing)
     return vintages.panel_changes(w.as_known_on(as_of).panel, w.panel)
+
+
+def incremental_refresh(spark: SparkSession, landing: str, as_of: datetime = datetime(2025, 8, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """Store the warehouse as it was known on a date, merge all later deliveries into it, and return the
+    panel with flags for what they changed."""
+    stored = increments.IncrementalWarehouse(TableStore(spark, f"{store_root(spark).rstrip('/')}/incremental-{uuid.uuid4().hex[:10]}"))
+    now = build(spark, landing)
+    stored.refresh(now.as_known_on(as_of))
+    earlier = {name: stored.table(name) for name in ("stage_retail", increments.BEST_FUEL, "state_exposure")}
+    stored.refresh(now)
+    return increments.refreshed_panel(stored, earlier).select(
+        "state_code", "month_date", "res_price_cents_kwh", "res_sales_mkwh", "dc_count", "total_mw", "generation_mwh_total",
+        "fuel_cost_proxy", "dc_mw_per_res_mkwh", "retail_changed", "controls_changed", "exposure_changed")

@@ -10,7 +10,7 @@ MEASURES = {"price": "res_price_cents_kwh", "sales": "res_sales_mkwh", "exposure
 TOLERANCE = 1e-9
 
 
-def _differs(then: str, now: str) -> Column:
+def differs(then: str, now: str) -> Column:
     """One of them is NULL, or they differ by more than the tolerance of the larger magnitude."""
     a, b = F.col(then), F.col(now)
     apart = F.abs(a - b) > TOLERANCE * F.greatest(F.abs(a), F.abs(b))
@@ -23,7 +23,7 @@ def panel_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
     now = current.select(*KEY, *[F.col(c).alias(f"{m}_now") for m, c in MEASURES.items()])
     revised = F.lit(False)
     for m in MEASURES:
-        revised = revised | _differs(f"{m}_then", f"{m}_now")
+        revised = revised | differs(f"{m}_then", f"{m}_now")
     change = F.when(F.col("known").isNull(), "added").when(revised, "revised").otherwise("same")
     values = [f"{m}_{when}" for m in MEASURES for when in ("then", "now")]
     return now.join(then, KEY, "left").select(*KEY, change.alias("change"), *values)

@@ -169,6 +169,13 @@ class TableStore:
         folders = [f for k, f in sorted(parts.items()) if slices is None or k in slices]
         return self._load(folders) if folders else None
 
+    def read_pending(self, name: str) -> DataFrame | None:
+        """A table as it will be after `publish()`."""
+        if name not in self.pending:
+            return self.read(name)
+        folders = [f for _, f in sorted(self.pending[name].items())]
+        return self._load(folders) if folders else None
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", publish: bool = True) -> DataFrame:
         """Write a new version and (unless publish=False) switch readers to it; returns the
         written rows read back, which cuts the lineage for later steps.
