@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from wattpanel.functions.text import trimmed
 
-from wattpanel.plans import increments, ingest, mart, openings, stage, vintages
-from wattpanel.plans.warehouse import Warehouse
-from wattpanel.sources.landing import read_landed
-from wattpanel.sources.store import RunFolder, TableStore, landing_store, store_root
+from wattpanel.operators.quality import check_required_columns
+from wattpanel.plans import audit, increments, ingest, mart, openings, stage, vintages
+from wattpanel.plans.warehouse import STORED_TABLES, Warehouse
+from wattpanel.sources.landing import read_landed, read_snapshot
+from wattpanel.sources.store import RunFolder, TableStore, landing_store, store_root, stored_snapshots
 
 
 def build(spark: SparkSession, landing: str) -> Warehouse:
@@ -21,33 +22,54 @@ def build(spark: SparkSession, landing: str) -> Warehouse:
     return Warehouse(spark, landing)
 
 
+def stored_layer(spark: SparkSession, landing: str, layer: str, name: str, mode: str = "overwrite") -> DataFrame:
+    """One layer worked out on the landing folder's stored tables, merged into its own, and stored."""
+    store = landing_store(spark, "tables", landing)
+    return store.write(getattr(Warehouse(spark, landing, store=store), layer), STORED_TABLES.get(name, name), mode=mode)
+
+
 # ---------------------------------------------------------------- raw
 
-def ingest_retail_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw retail sales from the landed API pages (all states, 2022-01 to 2025-06)."""
-    return build(spark, landing).raw_retail.select(*ingest.RAW_RETAIL_OUTPUT)
+def ingest_retail_pages(spark: SparkSession, landing: str, parse: bool = True) -> DataFrame:
+    """Raw retail sales from the landed API pages (all states, 2022-01 to 2025-06), stored.
+
+    Parsed records are kept in the run folder, beside a list of the pages that gave none. With
+    `parse=False` the latest kept records are used instead of the pages. Without any record the stored
+    table stays as it is."""
+    store = landing_store(spark, "tables", landing)
+    if parse:
+        run, pages = RunFolder(spark, store.root), read_landed(spark, landing, "retail_pages")
+        present = ingest.retail_field_presence(pages).first().asDict()
+        check_required_columns([c for c, found in present.items() if found is not False], ingest.RETAIL_REQUIRED, "retail_pages")
+        run.report(audit.rejected_retail_pages(pages).drop("body"), "rejected_retail_pages")
+        run.snapshot(ingest.retail_records(pages).drop("_r"), "retail_records")
+        records = spark.read.parquet(f"{run.path}/snapshots/retail_records")
+    else:
+        records = read_snapshot(spark, stored_snapshots(spark, store.root, "retail_records"))
+    return store.write(ingest.latest_retail_records(records), "raw/retail_sales", "truncate").select(*ingest.RAW_RETAIL_OUTPUT)
 
 
 def ingest_ops_records(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw operations records: last delivery per source key, coerced and hashed."""
-    return build(spark, landing).raw_ops.select(*ingest.RAW_OPS_OUTPUT)
+    """Raw operations records: last delivery per source key, coerced and hashed, stored."""
+    check_required_columns(read_landed(spark, landing, "ops_records").columns, ingest.OPS_REQUIRED, "ops_records")
+    return stored_layer(spark, landing, "raw_ops", "raw/power_ops", "truncate").select(*ingest.RAW_OPS_OUTPUT)
 
 
 def ingest_facility_sheet(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw facilities: last export line per facility id, conformed to the raw schema."""
-    return build(spark, landing).raw_facilities.select(*ingest.RAW_FACILITY_OUTPUT)
+    """Raw facilities: last export line per facility id, conformed to the raw schema, stored."""
+    return stored_layer(spark, landing, "raw_facilities", "raw/facilities", "truncate").select(*ingest.RAW_FACILITY_OUTPUT)
 
 
 # ---------------------------------------------------------------- stage
 
 def stage_retail(spark: SparkSession, landing: str) -> DataFrame:
-    """Staged retail sales per state, month and sector."""
-    return build(spark, landing).stage_retail.select(*stage.RETAIL_STAGE_COLUMNS)
+    """Staged retail sales per state, month and sector, upserted into the stored ones."""
+    return stored_layer(spark, landing, "stage_retail", "stage_retail").select(*stage.RETAIL_STAGE_COLUMNS)
 
 
 def stage_ops_fuel(spark: SparkSession, landing: str) -> DataFrame:
-    """Staged operations per state, month, sector and fuel code."""
-    return build(spark, landing).stage_ops.select(*stage.OPS_STAGE_COLUMNS)
+    """Staged operations per state, month, sector and fuel code, upserted into the stored ones."""
+    return stored_layer(spark, landing, "stage_ops", "stage_ops_fuel").select(*stage.OPS_STAGE_COLUMNS)
 
 
 def fuel_group_map(spark: SparkSession, landing: str) -> DataFrame:
@@ -62,7 +84,7 @@ def best_fuel_row(spark: SparkSession, landing: str) -> DataFrame:
 
 def state_month_controls(spark: SparkSession, landing: str) -> DataFrame:
     """Generation mix, fuel shares and fuel-cost proxy per state-month."""
-    return build(spark, landing).controls.select(*stage.CONTROLS_COLUMNS)
+    return stored_layer(spark, landing, "controls", "state_month_controls").select(*stage.CONTROLS_COLUMNS)
 
 
 def fuel_cost_zscores(spark: SparkSession, landing: str) -> DataFrame:
@@ -71,27 +93,29 @@ def fuel_cost_zscores(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stage_facilities_reported(spark: SparkSession, landing: str) -> DataFrame:
-    """Operating facilities reporting capacity, merged into an empty facility stage."""
+    """Operating facilities reporting capacity, merged into the stored facility stage."""
     cols = [
         "facility_id", "name", "state_code", "county", "city", "status", "sizerank", "sizerank_numeric",
         "lat", "long", "facility_size_sqft", "mw_reported", "mw_imputed", "mw_final", "mw_source",
     ]
-    return build(spark, landing).facilities_reported.select(*cols)
+    return stored_layer(spark, landing, "facilities_reported", "stage_facilities_reported").select(*cols)
 
 
 def state_exposure(spark: SparkSession, landing: str) -> DataFrame:
     """Data-center exposure per state from reported facilities."""
-    return build(spark, landing).exposure.select(*stage.EXPOSURE_COLUMNS)
+    return stored_layer(spark, landing, "exposure", "state_exposure").select(*stage.EXPOSURE_COLUMNS)
 
 
 # ---------------------------------------------------------------- mart
 
 def dim_state(spark: SparkSession, landing: str) -> DataFrame:
-    return build(spark, landing).dim_state
+    """States of all staged tables; stored ones keep their surrogate keys."""
+    return stored_layer(spark, landing, "dim_state", "dim_state")
 
 
 def dim_month(spark: SparkSession, landing: str) -> DataFrame:
-    return build(spark, landing).dim_month
+    """Every month between the first and last staged one; stored ones keep their surrogate keys."""
+    return stored_layer(spark, landing, "dim_month", "dim_month")
 
 
 def dim_retail_sector(spark: SparkSession, landing: str) -> DataFrame:
@@ -122,8 +146,10 @@ def fact_ops_fuel(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def analysis_panel(spark: SparkSession, landing: str) -> DataFrame:
-    """Flagship: residential price, exposure and generation controls per state-month."""
-    return build(spark, landing).panel
+    """Flagship: residential price, exposure and generation controls per state-month, stored and snapshotted."""
+    panel = stored_layer(spark, landing, "panel", "analysis_panel")
+    RunFolder(spark, landing_store(spark, "tables", landing).root).snapshot(panel, "analysis_panel")
+    return panel
 
 
 def month_spine(spark: SparkSession, landing: str) -> DataFrame:

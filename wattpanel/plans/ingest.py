@@ -100,15 +100,24 @@ def raw_retail(
     pages: DataFrame,
     states: Sequence[str] | None = None,
     months: tuple[str, str] = DEFAULT_MONTHS,
+) -> DataFrame:
+    """The raw retail table of all records in the pages."""
+    return latest_retail_records(retail_records(pages).drop("_r"), states, months)
+
+
+def latest_retail_records(
+    records: DataFrame,
+    states: Sequence[str] | None = None,
+    months: tuple[str, str] = DEFAULT_MONTHS,
 ) -> DataFrame:
     """Raw retail table: records restricted to the requested states and inclusive month
     range, hashed as delivered, measures coerced leniently, the last delivery per
     (period, stateid, sectorid) kept."""
-    recs = retail_records(pages).where(F.col("period").between(months[0], months[1]))
+    recs = records.where(F.col("period").between(months[0], months[1]))
     if states is not None:
         recs = recs.where(trimmed("stateid").isin(list(states)))
     names = retail_raw_names()
-    latest = keep_last(recs.drop("_r"), RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
+    latest = keep_last(recs, RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
     return latest.select(
         *[
             (lenient_number(f) if f in RETAIL_MEASURES else F.col(f)).alias(names[f])

@@ -20,6 +20,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 
 STORE_CONF = "spark.wattpanel.store.dir"
+#: Tries to publish while others publish to the same store.
+PUBLISH_ATTEMPTS = 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -218,14 +220,17 @@ class TableStore:
         names = sorted(self.pending if names is None else names)
         if not names:
             return names
-        number, tables = self._manifest()
-        tables.update({n: self.pending[n] for n in names})
-        draft = f"{self.root}/_manifests/draft-{uuid.uuid4().hex}"
-        write_text(self.spark, draft, json.dumps(tables, sort_keys=True))
-        fs, source = _fs(self.spark, draft)
-        _, target = _fs(self.spark, f"{self.root}/_manifests/{number + 1:012d}.json")
-        if fs.exists(target) or not fs.rename(source, target):
-            raise RuntimeError(f"another writer published to {self.root} at the same time")
+        for _ in range(PUBLISH_ATTEMPTS):
+            number, tables = self._manifest()
+            tables.update({n: self.pending[n] for n in names})
+            draft = f"{self.root}/_manifests/draft-{uuid.uuid4().hex}"
+            write_text(self.spark, draft, json.dumps(tables, sort_keys=True))
+            fs, source = _fs(self.spark, draft)
+            _, target = _fs(self.spark, f"{self.root}/_manifests/{number + 1:012d}.json")
+            if not fs.exists(target) and fs.rename(source, target):
+                break  # else another writer was faster: its tables join the next manifest
+        else:
+            raise RuntimeError(f"other writers keep publishing to {self.root}")
         for n in names:
             del self.pending[n]
         return names
@@ -241,12 +246,19 @@ class TableStore:
             self._written.discard(folder)
 
 
+def stored_snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Finished snapshots of a name in all run folders, the latest first."""
+    runs = sorted(list_names(spark, f"{root.rstrip('/')}/runs"), reverse=True)
+    paths = [f"{root.rstrip('/')}/runs/{run}/snapshots/{name}" for run in runs]
+    return [path for path in paths if path_exists(spark, f"{path}/_SUCCESS")]
+
+
 class RunFolder:
     """A folder per run for snapshots and reports: <root>/runs/<run_id>/..."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
         self.spark = spark
-        self.run_id = run_id or datetime.now(timezone.utc).strftime("run_%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:6]
+        self.run_id = run_id or datetime.now(timezone.utc).strftime("run_%Y%m%d_%H%M%S_%f_") + uuid.uuid4().hex[:6]
         self.path = f"{(root or store_root(spark)).rstrip('/')}/runs/{self.run_id}"
 
     def snapshot(self, df: DataFrame, name: str) -> str:
