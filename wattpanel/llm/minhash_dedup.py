@@ -5,9 +5,10 @@ They are compared by one bit of each hash, 64 at a time: after every batch, a pa
 posterior probability that its similarity reaches the threshold is below `miss`. Who is left is
 compared on the full sets.
 
-A large group of near copies would give very many pairs, so each set is first compared with one
-member of every band's bucket, which joins most of a group; after that, only sets of different groups
-are paired, and the batches are compared inside that join.
+A large group of near copies would give very many pairs, so each set is first compared with one other:
+of the first members of its bands' buckets, that with which it shares most buckets. Then the groups
+found so far are compared by one member for each bucket. This joins nearly all of a group; after that,
+only sets of different groups are paired, and the batches are compared inside that join.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ HASHES, BATCH = 512, 64
 #: A pair at similarity 0.8 shares no band of 6 hashes among 48 with a probability of 5 in ten million.
 BANDS, BAND_HASHES = 48, 6
 BITS = [f"bits{k}" for k in range(HASHES // BATCH)]
+#: Times that groups are compared by single members; what this misses, the pairs of all members find.
+GROUP_ROUNDS = 1
 #: Odd factors, which order 32-bit hashes anew; shingles hashed at a time.
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
 _BLOCK = 256
@@ -123,6 +126,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, size: int, perce
     return join_hot(pairs, right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (`row`, `root`) after links between rows have joined some of them."""
+    for side in ("a", "b"):
+        links = links.join(groups.select(F.col("row").alias(side), F.col("root").alias(f"{side}_root")), side)
+    tops = connected_components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    found = groups.join(tops.select(F.col("a").alias("root"), F.col("root").alias("top")), "root", "left")
+    return materialize(found.select("row", F.coalesce("top", "root").alias("root")), "groups")
+
+
 def find_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 2, percent: int = 80, miss: float = 1e-7,
 ) -> DataFrame:
@@ -143,29 +155,34 @@ def find_near_duplicates(
     members = materialize(bands.join(shared.select("band", "first"), "band"), "buckets")
     bits, bits_2 = sets.select("row", *BITS), sets.select(F.col("row").alias("b"), *[F.col(b).alias(f"{b}_2") for b in BITS])
 
-    # each set with the first one of its buckets
-    pairs = materialize(members.where("row != first").select("row", F.col("first").alias("b")).distinct(), "first-pairs")
-    likely = join_hot(pairs, bits_2, "b").join(bits, "row").where(_may_reach(percent, miss)).select(F.col("row").alias("a"), "b")
-    groups = connected_components(_verified(likely, docs, "text", size, percent))
-
-    # sets that share a bucket but no group
-    grouped = members.select("row", "band").join(groups.withColumnRenamed("a", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
-    grouped = materialize(grouped, "grouped-buckets")
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = join_hot(materialize(pairs, "pairs"), bits_2, "b").join(bits, "row").where(_may_reach(percent, miss))
+        return materialize(_verified(likely.select(F.col("row").alias("a"), "b"), docs, "text", size, percent), "verified")
+
+    # each set with one other
+    votes = members.where("row != first").groupBy("row", F.col("first").alias("b")).count()
+    groups = _joined(sets.select("row", F.col("row").alias("root")), linked(votes.groupBy("row").agg(F.max_by("b", F.struct("count", "b")).alias("b"))))
+
+    # one set of each group in a bucket with one of the bucket's largest group
+    for _ in range(GROUP_ROUNDS):
+        heads = members.select("row", "band").join(groups, "row").groupBy("band", "root").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+        heads = materialize(heads, "bucket-groups")
+        largest = heads.groupBy("band").agg(F.max_by("row", F.struct("n", "root")).alias("b"))
+        links = linked(heads.join(largest, "band").where("row != b").select("row", "b").distinct())
+        if links.isEmpty():
+            break
+        groups = _joined(groups, links)
+
+    # all sets that share a bucket but no group
+    grouped = materialize(members.select("row", "band").join(groups, "row"), "grouped-buckets")
     mixed = grouped.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("high")).where("main != high")
     open_rows = materialize(grouped.join(mixed.select("band", "main"), "band").join(bits, "row"), "mixed-buckets")
     others = open_rows.where("root != main").select("band", F.col("row").alias("row_2"), F.col("root").alias("root_2"), *[F.col(b).alias(f"{b}_2") for b in BITS])
     found = open_rows.join(others, "band").where(f"root != root_2 and (root = main or row < row_2) and {_may_reach(percent, miss)}")
     found = found.select(F.least("row", "row_2").alias("a"), F.greatest("row", "row_2").alias("b")).distinct()
-    links = _verified(found, docs, "text", size, percent)
+    groups = _joined(groups, _verified(found, docs, "text", size, percent))
 
-    ends = groups.withColumnRenamed("a", "row")
-    for side in ("a", "b"):
-        links = links.join(ends.select(F.col("row").alias(side), F.col("root").alias(f"{side}_root")), side, "left").withColumn(
-            side, F.coalesce(f"{side}_root", side)).drop(f"{side}_root")
-    merged = connected_components(links)
-    roots = firsts.join(ends, "row", "left").withColumn("root", F.coalesce("root", "row"))
-    roots = roots.join(merged.select(F.col("a").alias("root"), F.col("root").alias("top")), "root", "left")
-    roots = materialize(roots.select("set_key", "first_id", "row", F.coalesce("top", "root").alias("root")), "set-roots")
+    roots = materialize(firsts.join(groups, "row"), "set-roots")
     least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min(F.struct(F.col("first_id").isNull(), "first_id", "row")).alias("kept"))
     component = join_hot(roots.select("set_key", "root"), least.select("root", "component_id", F.col("kept.row").alias("kept_row")), "root")
     out = join_hot(signed.where("set_key is not null").select("doc_id", "n", "row", "set_key"), component, "set_key")
