@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.llm.decontamination import find_benchmark_passages
+from wattpanel.llm.hot_keys import numbered_rows
 from wattpanel.llm.language_id import identify_language, train_language_model
 from wattpanel.llm.ngram_join import group_similar_documents
 from wattpanel.llm.packing import pack_documents
@@ -22,7 +23,7 @@ from wattpanel.sources.store import materialize
 BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def _without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The documents whose id isn't among `ids`; those without an id stay."""
     ids = materialize(ids.distinct(), "dropped-ids")
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_anti")
@@ -37,7 +38,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep one document of each group of near copies, that with the least id; null ids come last.
 
     Rows are told apart by numbers of their own, since ids may be missing or occur twice."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = numbered_rows(docs, "doc_id", "_row")
     groups = group_similar_documents(rows, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
     members = materialize(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
     first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
@@ -45,8 +46,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that an earlier document holds, and documents of which nothing is left."""
-    kept = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    """Remove passages that an earlier row holds, and documents of which nothing is left.
+
+    Rows are in order of their ids if all have one of their own."""
+    kept = remove_repeated_passages(numbered_rows(docs, "doc_id", "_row"), "_row").where("n_removed = 0 or n_removed < n_words")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return kept.select(docs.columns)
@@ -54,7 +57,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return _without(docs, find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")).select(docs.columns)
+    rows = numbered_rows(docs, "doc_id", "_row")
+    found = find_benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "_row")
+    return _without(rows, found.select(F.col("doc_id").alias("_row")), "_row").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

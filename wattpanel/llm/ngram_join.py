@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wattpanel.llm import corpus
 from wattpanel.llm.components import connected_components
 from wattpanel.llm.words import find_words, slices, text_bytes, window_hashes, word_hashes
-from wattpanel.sources.store import materialize
+from wattpanel.sources.store import drop_layer, materialize
 
 #: Reading a posting costs 1, comparing a candidate this much.
 COMPARE_COST = 4
@@ -173,6 +173,7 @@ def group_similar_documents(
         F.min(F.struct("root", "root_2")).alias("roots")).where("common >= least")
     joined = pairs.join(_links(pairs.select("a", "b"), sets, percent), ["a", "b"], "left_semi")
     merged = connected_components(joined.select(F.col("roots.root").alias("a"), F.col("roots.root_2").alias("b")))
+    drop_layer(postings)
 
     roots = sets.select("set_key", "first_id").join(groups.withColumnRenamed("a", "set_key"), "set_key", "left")
     roots = roots.withColumn("root", F.coalesce("root", "set_key"))
