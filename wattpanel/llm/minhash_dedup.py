@@ -5,8 +5,10 @@ They are compared by one bit of each hash, 64 at a time: after every batch, a pa
 posterior probability that its similarity reaches the threshold is below `miss`. Who is left is
 compared on the full sets.
 
-A large group of near copies would give very many pairs, so each set is first compared with one other:
-of the first members of its bands' buckets, that with which it shares most buckets. Then the groups
+A large group of near copies would give very many pairs, so each set is first compared with one other.
+A set is central if its bands' buckets are large: the text that others were copied from shares more buckets
+with them than they do with each other. Of the most central members of its buckets, each set is compared
+with that with which it shares most. Then the groups
 found so far are compared by one member for each bucket. This joins nearly all of a group; after that,
 only sets of different groups are paired, and the batches are compared inside that join.
 """
@@ -151,8 +153,9 @@ def find_near_duplicates(
     sets = materialize(signed.join(firsts.select("row"), "row").drop("doc_id", "set_key"), "distinct-signatures")
 
     bands = sets.select("row", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last")
-    members = materialize(bands.join(shared.select("band", "first"), "band"), "buckets")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = bands.join(shared, "band").groupBy("row").agg(F.sum("n").alias("weight"), F.collect_list("band").alias("bands"))
+    members = materialize(ranked.select("row", "weight", F.explode("bands").alias("band")), "buckets")
     bits, bits_2 = sets.select("row", *BITS), sets.select(F.col("row").alias("b"), *[F.col(b).alias(f"{b}_2") for b in BITS])
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -160,12 +163,13 @@ def find_near_duplicates(
         return materialize(_verified(likely.select(F.col("row").alias("a"), "b"), docs, "text", size, percent), "verified")
 
     # each set with one other
-    votes = members.where("row != first").groupBy("row", F.col("first").alias("b")).count()
+    central = members.groupBy("band").agg(F.max_by("row", F.struct("weight", "row")).alias("b"))
+    votes = members.join(central, "band").where("row != b").groupBy("row", "b").count()
     groups = _joined(sets.select("row", F.col("row").alias("root")), linked(votes.groupBy("row").agg(F.max_by("b", F.struct("count", "b")).alias("b"))))
 
     # one set of each group in a bucket with one of the bucket's largest group
     for _ in range(GROUP_ROUNDS):
-        heads = members.select("row", "band").join(groups, "row").groupBy("band", "root").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+        heads = members.join(groups, "row").groupBy("band", "root").agg(F.max_by("row", F.struct("weight", "row")).alias("row"), F.count("*").alias("n"))
         heads = materialize(heads, "bucket-groups")
         largest = heads.groupBy("band").agg(F.max_by("row", F.struct("n", "root")).alias("b"))
         links = linked(heads.join(largest, "band").where("row != b").select("row", "b").distinct())
