@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.coerce import finite_or_null
-from wattpanel.operators.stats import scalar_quantiles, summarize
+from wattpanel.operators.stats import scalar_quantiles, summarize, winsorize
 from wattpanel.plans import diagnostics as D
 from wattpanel.plans import openings
 from wattpanel.plans import regression as R
+from wattpanel.plans import sector_gap as G
 from wattpanel.plans import sensitivity as S
 from wattpanel.plans.bootstrap import wild_cluster_test
 from wattpanel.plans.warehouse import Warehouse
@@ -295,3 +296,16 @@ def residual_diagnostics(spark: SparkSession, landing: str) -> DataFrame:
 def wild_bootstrap_test(spark: SparkSession, landing: str) -> DataFrame:
     """The exposure effect tested by a wild bootstrap over states."""
     return wild_cluster_test(Model(spark, landing).sample)
+
+
+def sector_price_gap(spark: SparkSession, landing: str) -> DataFrame:
+    """How much more homes and shops pay than industry as data centers open in their state.
+
+    Exposure is clipped to its 1st and 99th percentiles among months with a residential price."""
+    w = Warehouse(spark, landing)
+    panel = materialize(w.panel, "panel")
+    starts = openings.facility_starts(read_landed(spark, landing, "facility_milestones"))
+    opened = openings.open_capacity(panel, openings.running_facilities(w.facility_sheet), starts)
+    priced = panel.select("state_code", "month_date", finite_or_null("res_price_cents_kwh").alias("price"))
+    exposure = winsorize(opened.join(priced, ["state_code", "month_date"]), "exposure_open", "exposure_w", where=F.col("price").isNotNull())
+    return G.sector_price_gap(G.sector_sample(w.stage_retail, exposure))

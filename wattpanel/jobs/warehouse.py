@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.text import trimmed
 
 from wattpanel.operators.quality import check_required_columns
-from wattpanel.plans import audit, increments, ingest, mart, openings, stage, vintages
+from wattpanel.plans import audit, history, increments, ingest, mart, measure_profiles, openings, stage, vintages
 from wattpanel.plans.warehouse import STORED_TABLES, Warehouse
 from wattpanel.sources.landing import read_landed, read_snapshot
 from wattpanel.sources.store import RunFolder, TableStore, landing_store, store_root, stored_snapshots
@@ -214,3 +214,15 @@ def incremental_refresh(spark: SparkSession, landing: str, as_of: datetime = dat
     return increments.refreshed_panel(stored, earlier).select(
         "state_code", "month_date", "res_price_cents_kwh", "res_sales_mkwh", "dc_count", "total_mw", "generation_mwh_total",
         "fuel_cost_proxy", "dc_mw_per_res_mkwh", "retail_changed", "controls_changed", "exposure_changed")
+
+
+def ops_version_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of each staged operations figure with the time it was valid, stored."""
+    rows = history.ops_version_history(read_landed(spark, landing, "ops_records"), read_landed(spark, landing, "ops_pages"))
+    return landing_store(spark, "tables", landing).write(rows, "stage/ops_version_history")
+
+
+def measure_profile_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Operations measures by month, year and whole history; a later call summarizes only changed months."""
+    summaries, _ = measure_profiles.refresh_summaries(landing_store(spark, "tables", landing), build(spark, landing).stage_ops)
+    return measure_profiles.measure_profiles(summaries)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.classify import fuel_group
+from wattpanel.functions.coerce import lenient_number
 from wattpanel.functions.text import trimmed, clean_text, first_of_month, is_two_letter_code, is_year_month
 from wattpanel.operators.dedupe import keep_largest, keep_last
 from wattpanel.operators.merge import merge, upsert
 from wattpanel.operators.stats import population_zscores
+from wattpanel.plans.ingest import delivered_ops
 
 # ---------------------------------------------------------------- retail
 
@@ -77,16 +79,9 @@ def stage_ops(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
     return upsert(target, batch.select(*OPS_STAGE_COLUMNS), OPS_STAGE_KEY)
 
 
-def stage_ops_from_delivered(records: DataFrame, pages: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Staged operations straight from delivered records, with a single shuffle.
-
-    Equal to stage_ops(raw_ops(records, pages)): the staged key is a function of the
-    delivered key and both dedupes use the same order, so the latest record of a staged
-    key is always the latest of its delivered key too. Coercion runs after the shuffle."""
-    from wattpanel.functions.coerce import lenient_number
-    from wattpanel.plans.ingest import delivered_ops
-
-    d = delivered_ops(records, pages).where(
+def keyed_ops_deliveries(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every delivered operations record that can be staged, with its staged key; its figures are still text."""
+    return delivered_ops(records, pages).where(
         is_two_letter_code("location") & is_year_month("period") & clean_text("fueltypeid").isNotNull()
     ).select(
         F.upper(trimmed("location")).alias("state_code"),
@@ -96,17 +91,28 @@ def stage_ops_from_delivered(records: DataFrame, pages: DataFrame, target: DataF
         "fuel_type_description", "generation", "cost", "cost_units", "consumption_for_eg_btu",
         "total_consumption_btu", "fetched_at", "page_id", "row_no",
     ).where(F.col("month_date").isNotNull())
-    latest = keep_last(d, OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
-    batch = latest.select(
-        "state_code", "month_date", "ops_sector_id", "fuel_code",
+
+
+def ops_figures() -> list[Column]:
+    """The staged columns beside the key, from a keyed delivery."""
+    return [
         clean_text("fuel_type_description").alias("fuel_name"),
         lenient_number("generation").alias("generation_thousand_mwh"),
         lenient_number("cost").alias("cost"),
         clean_text("cost_units").alias("cost_units"),
         lenient_number("consumption_for_eg_btu").alias("consumption_for_eg_btu"),
         lenient_number("total_consumption_btu").alias("total_consumption_btu"),
-    )
-    return upsert(target, batch, OPS_STAGE_KEY)
+    ]
+
+
+def stage_ops_from_delivered(records: DataFrame, pages: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Staged operations straight from delivered records, with a single shuffle.
+
+    Equal to stage_ops(raw_ops(records, pages)): the staged key is a function of the
+    delivered key and both dedupes use the same order, so the latest record of a staged
+    key is always the latest of its delivered key too. Coercion runs after the shuffle."""
+    latest = keep_last(keyed_ops_deliveries(records, pages), OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
+    return upsert(target, latest.select(*OPS_STAGE_KEY, *ops_figures()), OPS_STAGE_KEY)
 
 
 def fuel_group_map(records: DataFrame) -> DataFrame:
