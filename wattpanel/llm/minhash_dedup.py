@@ -177,13 +177,18 @@ def find_near_duplicates(
             break
         groups = _joined(groups, links)
 
-    # all sets that share a bucket but no group
+    # all sets that share a bucket but no group, each pair in the first bucket that it shares
     grouped = materialize(members.select("row", "band").join(groups, "row"), "grouped-buckets")
     mixed = grouped.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("high")).where("main != high")
-    open_rows = materialize(grouped.join(mixed.select("band", "main"), "band").join(bits, "row"), "mixed-buckets")
-    others = open_rows.where("root != main").select("band", F.col("row").alias("row_2"), F.col("root").alias("root_2"), *[F.col(b).alias(f"{b}_2") for b in BITS])
-    found = open_rows.join(others, "band").where(f"root != root_2 and (root = main or row < row_2) and {_may_reach(percent, miss)}")
-    found = found.select(F.least("row", "row_2").alias("a"), F.greatest("row", "row_2").alias("b")).distinct()
+    open_bands = grouped.join(mixed.select("band", "main"), "band")
+    whole = open_bands.groupBy("row", "root").agg(F.collect_list(F.struct("band", "main")).alias("open")).join(bits, "row")
+    earlier = F.expr("transform(filter(open, x -> x.band < bucket.band), x -> x.band)").alias("earlier")
+    open_rows = whole.select("*", F.explode("open").alias("bucket")).select("row", "root", "bucket.*", earlier, *BITS)
+    open_rows = materialize(open_rows, "mixed-buckets")
+    others = open_rows.where("root != main").drop("main").withColumnsRenamed({c: f"{c}_2" for c in ["row", "root", "earlier", *BITS]})
+    once = f"root != root_2 and (root = main or row < row_2) and {_may_reach(percent, miss)} and not arrays_overlap(earlier, earlier_2)"
+    found = open_rows.join(others, "band").where(once)
+    found = found.select(F.least("row", "row_2").alias("a"), F.greatest("row", "row_2").alias("b"))
     groups = _joined(groups, _verified(found, docs, "text", size, percent))
 
     roots = materialize(firsts.join(groups, "row"), "set-roots")
