@@ -167,9 +167,9 @@ def find_near_duplicates(
     votes = members.join(central, "band").where("row != b").groupBy("row", "b").count()
     groups = _joined(sets.select("row", F.col("row").alias("root")), linked(votes.groupBy("row").agg(F.max_by("b", F.struct("count", "b")).alias("b"))))
 
-    # one set of each group in a bucket with one of the bucket's largest group
+    # one set of each group in a bucket with one of the bucket's largest group, others in every bucket
     for _ in range(GROUP_ROUNDS):
-        heads = members.join(groups, "row").groupBy("band", "root").agg(F.max_by("row", F.struct("weight", "row")).alias("row"), F.count("*").alias("n"))
+        heads = members.join(groups, "row").groupBy("band", "root").agg(F.max_by("row", F.xxhash64("row", "band")).alias("row"), F.count("*").alias("n"))
         heads = materialize(heads, "bucket-groups")
         largest = heads.groupBy("band").agg(F.max_by("row", F.struct("n", "root")).alias("b"))
         links = linked(heads.join(largest, "band").where("row != b").select("row", "b").distinct())
