@@ -27,6 +27,14 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return _first_by(df, keys, [c.desc_nulls_last() for c in cols])
 
 
+def keep_last_delivery(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """`keep_last` for large scans in which a key has few rows.
+
+    Rows are dealt by key first and sorted only then. Sorting before the shuffle would hold a whole
+    file split in memory, many times its compressed size, and drop hardly a row."""
+    return keep_last(df.repartition(*[F.col(k) for k in keys]), keys, order)
+
+
 def keep_largest(df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
     """One row per key: largest `value`, ties broken by the larger `tie_break`, NULLs last."""
     return _first_by(df, keys, [F.col(value).desc_nulls_last(), F.col(tie_break).desc_nulls_last()])

@@ -22,7 +22,7 @@ from wattpanel.functions.text import (
     resolve_source_name,
     snake_case,
 )
-from wattpanel.operators.dedupe import keep_last
+from wattpanel.operators.dedupe import keep_last, keep_last_delivery
 
 # ---------------------------------------------------------------- retail-sales pages
 
@@ -64,8 +64,11 @@ def good_pages(pages: DataFrame) -> DataFrame:
 
     The row hash needs numbers as delivered, but parsers turn 12.50 into 12.5, so numbers are
     put in quotes first. Quotes would also hide malformed numbers, so the body must parse without them
-    too. A page whose data is no array has none."""
-    ok = pages.where(F.col("http_status") == 200).dropDuplicates(["page_id"])
+    too. A page whose data is no array has none.
+
+    Pages are dealt by id before copies are dropped: their text compresses well, so a file split can
+    hold far more of it than a task can sort."""
+    ok = pages.where(F.col("http_status") == 200).repartition("page_id").dropDuplicates(["page_id"])
     parsed = F.when(F.try_parse_json("body").isNotNull(), F.try_parse_json(quoted_numbers("body")))
     return ok.withColumn("_v", parsed).withColumn(
         "_data", F.expr("try_variant_get(_v, '$.response.data', 'array<variant>')")
@@ -117,7 +120,7 @@ def latest_retail_records(
     if states is not None:
         recs = recs.where(trimmed("stateid").isin(list(states)))
     names = retail_raw_names()
-    latest = keep_last(recs, RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
+    latest = keep_last_delivery(recs, RETAIL_KEY, ["fetched_at", "page_id", "record_pos"])
     return latest.select(
         *[
             (lenient_number(f) if f in RETAIL_MEASURES else F.col(f)).alias(names[f])
