@@ -1,8 +1,13 @@
 """Large scans are dealt by key before they are sorted, so no task sorts a whole file split."""
 
-from wattpanel.plans.ingest import good_pages, raw_retail
+from pyspark.sql import functions as F
+
+from wattpanel.plans.ingest import good_pages, raw_ops, raw_retail
 
 TIMES = "fetched_at timestamp, page_id long"
+TEXT = ", ".join(f"{c} string" for c in (
+    "period", "location", "sectorid", "fueltypeid", "state_description", "sector_description", "fuel_type_description", "generation",
+    "cost", "consumption_for_eg", "consumption_for_eg_btu", "total_consumption", "total_consumption_btu", "cost_units"))
 
 
 def sorts_before_shuffle(df) -> bool:
@@ -10,6 +15,12 @@ def sorts_before_shuffle(df) -> bool:
     return "Sort" in plan[plan.rindex("Exchange hashpartitioning"):]
 
 
+def test_operations_records(spark):
+    records = spark.createDataFrame([], f"{TEXT}, page_id long, row_no int")
+    pages = spark.createDataFrame([], f"{TIMES}, http_status int, request_id string, request_url string")
+    assert not sorts_before_shuffle(raw_ops(records, F.broadcast(pages)))
+
+
 def test_retail_pages(spark):
     pages = spark.createDataFrame([], f"{TIMES}, http_status int, request_id string, body string")
     assert not sorts_before_shuffle(good_pages(pages))

@@ -191,7 +191,7 @@ def raw_ops(records: DataFrame, pages: DataFrame) -> DataFrame:
     in parallel after the shuffle, and the reference never travels through it."""
     names = ops_raw_names(records.columns)
     d = delivered_ops(records, pages)
-    latest = keep_last(d, OPS_KEY, ["fetched_at", "page_id", "row_no"])
+    latest = keep_last_delivery(d, OPS_KEY, ["fetched_at", "page_id", "row_no"])
     out = latest.select(
         *[(lenient_number(c) if names[c] in OPS_MEASURES else F.col(c)).alias(names[c]) for c in names],
         row_hash(OPS_HASH_COLUMNS).alias("source_row_hash"),
