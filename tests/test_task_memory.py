@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from wattpanel.plans.ingest import good_pages, raw_ops, raw_retail
+from wattpanel.plans.stage import stage_ops
 
 TIMES = "fetched_at timestamp, page_id long"
 TEXT = ", ".join(f"{c} string" for c in (
@@ -21,6 +22,11 @@ def test_operations_records(spark):
     assert not sorts_before_shuffle(raw_ops(records, F.broadcast(pages)))
 
 
+def test_staged_operations(spark):
+    raw = spark.createDataFrame([], f"{TEXT}, {TIMES}, row_no int").selectExpr("*", "fuel_type_description as fueltypedescription")
+    assert not sorts_before_shuffle(stage_ops(raw))
+
+
 def test_retail_pages(spark):
     pages = spark.createDataFrame([], f"{TIMES}, http_status int, request_id string, body string")
     assert not sorts_before_shuffle(good_pages(pages))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattpanel.functions.classify import fuel_group
 from wattpanel.functions.coerce import lenient_number
 from wattpanel.functions.text import trimmed, clean_text, first_of_month, is_two_letter_code, is_year_month
-from wattpanel.operators.dedupe import keep_largest, keep_last
+from wattpanel.operators.dedupe import keep_largest, keep_last, keep_last_delivery
 from wattpanel.operators.merge import merge, upsert
 from wattpanel.operators.stats import population_zscores
 from wattpanel.plans.ingest import delivered_ops
@@ -75,7 +75,7 @@ def valid_ops_rows(raw: DataFrame) -> DataFrame:
 def stage_ops(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Staged operations: one row per state, month, sector and fuel code, the last
     fetched record winning, upserted into `target`."""
-    batch = keep_last(valid_ops_rows(raw), OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
+    batch = keep_last_delivery(valid_ops_rows(raw), OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
     return upsert(target, batch.select(*OPS_STAGE_COLUMNS), OPS_STAGE_KEY)
 
 
@@ -111,7 +111,7 @@ def stage_ops_from_delivered(records: DataFrame, pages: DataFrame, target: DataF
     Equal to stage_ops(raw_ops(records, pages)): the staged key is a function of the
     delivered key and both dedupes use the same order, so the latest record of a staged
     key is always the latest of its delivered key too. Coercion runs after the shuffle."""
-    latest = keep_last(keyed_ops_deliveries(records, pages), OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
+    latest = keep_last_delivery(keyed_ops_deliveries(records, pages), OPS_STAGE_KEY, ["fetched_at", "page_id", "row_no"])
     return upsert(target, latest.select(*OPS_STAGE_KEY, *ops_figures()), OPS_STAGE_KEY)
 
 
