@@ -58,3 +58,18 @@ def test_too_few_known_capacities_leave_the_median(spark):
     few = latest_facility_lines(sheet(spark, EXPORTS[:1]).where("facility_id in ('dc-1', 'dc-3', 'dc-9')"))
     run = M.impute_facility_mw(few, raw_facilities(few), CANDIDATES)
     assert run.algorithm is None and {r.facility_id: r.mw_final for r in run.output.collect()} == {"dc-3": 20.0, "dc-9": 20.0}
+
+
+def test_facilities_are_read_once(spark):
+    from wattpanel.plans.ingest import latest_facility_lines, raw_facilities
+
+    few = latest_facility_lines(sheet(spark, EXPORTS[:1]).where("facility_id in ('dc-1', 'dc-3', 'dc-9')"))
+    raw, read = raw_facilities(few), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert M.impute_facility_mw(few, raw.mapInArrow(count, raw.schema), CANDIDATES).output.count() == 2
+    assert read.value == 3

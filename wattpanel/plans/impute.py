@@ -11,10 +11,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
-from multiprocessing.pool import ThreadPool
+from multiprocessing.pool import AsyncResult, ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import IllegalArgumentException
@@ -173,6 +175,21 @@ def tuned(c: Candidate, rows: DataFrame, bins: int | None = None) -> Candidate:
     return replace(c, rounds=model.stages[-1].getNumTrees)
 
 
+@contextmanager
+def side_by_side(df: DataFrame, work: Callable, items: Sequence) -> Iterator[list[AsyncResult]]:
+    """Start `work` for every item in its own thread, and wait for all of them at the end of the block.
+
+    An error shows when the result of its item is asked for. Fits are chains of short Spark jobs, so one
+    alone leaves most of a cluster idle."""
+    with ThreadPool(len(items)) as pool:
+        try:
+            run = inheritable_thread_target(df.sparkSession)(work)
+            yield [pool.apply_async(run, (item,)) for item in items]
+        finally:
+            pool.close()
+            pool.join()
+
+
 def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Per candidate and training facility: its fold, observed MW, and the prediction of
     the model tuned and fitted without that fold, mapped back by expm1. All folds of all candidates
@@ -275,13 +292,20 @@ def impute_facility_mw(lines: DataFrame, raw: DataFrame, candidates: list[Candid
         "random_seed": SEED, "num_features": NUM_FEATURES, "cat_features": CAT_FEATURES,
         "target_transform": TARGET_TRANSFORM, "prediction_cap_rule": CAP_RULE,
     }
+    # Each use of `raw` would otherwise sort and convert the whole export again.
+    raw = materialize(raw.select("facility_id", "status", "mw_high", "sizerank", "sizerank_numeric"), "capacities")
+
+    def refit(c: Candidate) -> tuple[Candidate, DataFrame]:
+        best_rounds = tuned(c, training_rows(feats))
+        return best_rounds, impute_capped(feats, best_rounds)
+
     try:
-        scores = select_model(out_of_fold(feats, candidates), [c.name for c in candidates])
+        with side_by_side(feats, refit, candidates) as refits:
+            scores = select_model(out_of_fold(feats, candidates), [c.name for c in candidates])
         best = scores.where("selected").first()
-        chosen = tuned(next(c for c in candidates if c.name == best["candidate"]), training_rows(feats))
+        chosen, capped = refits[[c.name for c in candidates].index(best["candidate"])].get()
         algorithm, metrics = chosen.name, {m: best[m] for m in ("rmse", "mae", "r2")}
         params |= {"max_depth": chosen.depth, "learning_rate": chosen.rate, "rounds": chosen.rounds, "one_hot": chosen.one_hot}
-        capped = impute_capped(feats, chosen)
     except NoModel as reason:
         log.warning("imputing by medians alone: %s", reason)
         algorithm, metrics = None, {"rmse": None, "mae": None, "r2": None}
