@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattpanel.llm.hot_keys import join_hot
-from wattpanel.llm.minhash_dedup import BATCH, find_near_duplicates, least_matches
+from wattpanel.llm.minhash_dedup import BATCH, _may_reach, find_near_duplicates, least_matches, sign_documents
 
 
 def shingles(text, size=2):
@@ -64,3 +64,16 @@ def test_hot_keys_join_once_with_each_row(spark):
     right = spark.range(4000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     got = sorted(tuple(r) for r in join_hot(left, right, "k").select("id", "k", "v").collect())
     assert got == sorted(tuple(r) for r in left.join(right, "k").select("id", "k", "v").collect()) and len(got) > 4000
+
+
+def test_sketches_rule_out_short_texts_below_the_bound(spark):
+    words = [f"w{i}" for i in range(121)]
+    texts = [words] + [[f"new{c}-{i}" if i % 12 == c % 12 and i else w for i, w in enumerate(words)] for c in range(40)]  # 0.70 or so
+    texts += [[f"new{c}-{i}" if i in range(c, 120, 24) and i else w for i, w in enumerate(words)] for c in range(1, 20)]  # 0.84
+    docs = spark.createDataFrame([(i, i, " ".join(t)) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    signed = sign_documents(docs, "text", 2).drop("bands", "doc_id", "set_key")
+    first = signed.where("row = 0").select(*[F.col(c).alias(f"{c}_2") for c in signed.columns])
+    kept = {r.row for r in signed.where("row > 0").join(first).where(_may_reach(80, 1e-7)).collect()}
+    sets = [shingles(" ".join(t)) for t in texts]
+    assert kept == {i for i, s in enumerate(sets) if i and len(s & sets[0]) >= 0.8 * len(s | sets[0])}
+    assert len(kept) == 19

@@ -2,8 +2,9 @@
 
 Each distinct shingle set gets 512 min-hashes. Sets that agree in all hashes of a band are candidates.
 They are compared by one bit of each hash, 64 at a time: after every batch, a pair goes if the
-posterior probability that its similarity reaches the threshold is below `miss`. Who is left is
-compared on the full sets.
+posterior probability that its similarity reaches the threshold is below `miss`. Each set also carries
+a parity bitmap of its shingles: bits that differ between two sets bound their overlap from above, which
+rules out most other pairs of short texts for certain. Who is left is compared on the full sets.
 
 A large group of near copies would give very many pairs, so each set is first compared with one other.
 A set is central if its bands' buckets are large: the text that others were copied from shares more buckets
@@ -31,6 +32,11 @@ HASHES, BATCH = 512, 64
 #: A pair at similarity 0.8 shares no band of 6 hashes among 48 with a probability of 5 in ten million.
 BANDS, BAND_HASHES = 48, 6
 BITS = [f"bits{k}" for k in range(HASHES // BATCH)]
+PARITY = [f"parity{k}" for k in range(8)]
+#: What two sets are compared by before their texts are read.
+SKETCH = ["n", *BITS, *PARITY]
+#: Ids of texts to compare are broadcast up to this many, 8 bytes each; beyond that both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 #: Times that groups are compared by single members; what this misses, the pairs of all members find.
 GROUP_ROUNDS = 1
 #: Odd factors, which order 32-bit hashes anew; shingles hashed at a time.
@@ -77,18 +83,21 @@ def _min_hashes(grams: np.ndarray) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, text_col: str, size: int) -> DataFrame:
-    """Per row its set's size and digest, the batches' bits and a hash of each band."""
+    """Per row its set's size and digest, the batches' bits, the parity bitmap and a hash of each band."""
 
     def sign(batches):
         for batch in batches:
             sizes, keys, hashes = [], [], []
-            for grams in _shingles(batch.column(2), size):
+            odd = np.zeros((batch.num_rows, 64 * len(PARITY)), np.uint8)
+            for row, grams in enumerate(_shingles(batch.column(2), size)):
+                odd[row] = np.bincount((grams % np.uint64(odd.shape[1])).astype(np.int64), minlength=odd.shape[1]) & 1
                 sizes.append(len(grams))
                 keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
                 hashes.append(_min_hashes(grams))
             signed = np.array(hashes, np.uint32).reshape(-1, HASHES)
             low = mix(signed.astype(np.uint64) + np.uint64(1))  # a min-hash is small: its own last bits aren't even
             bits = np.packbits((low & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            parity = np.packbits(odd, axis=1).view(np.int64)
             bands = np.arange(BANDS, dtype=np.uint64)[None, :]
             for k in range(BAND_HASHES):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + low[:, k * BANDS : (k + 1) * BANDS])
@@ -96,16 +105,19 @@ def sign_documents(docs: DataFrame, text_col: str, size: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "row": batch.column(0), "doc_id": batch.column(1), "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
                 **{name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(BITS)},
+                **{name: np.ascontiguousarray(parity[:, k]) for k, name in enumerate(PARITY)},
                 "bands": pa.ListArray.from_arrays(ends, bands.astype(np.int64).ravel()),
             })
 
-    longs = ", ".join(f"{b} long" for b in BITS)
+    longs = ", ".join(f"{b} long" for b in [*BITS, *PARITY])
     return docs.select("row", "doc_id", text_col).mapInArrow(sign, f"row long, doc_id long, n long, set_key binary, {longs}, bands array<long>")
 
 
 def _may_reach(percent: int, miss: float) -> str:
-    """SQL: no batch rules the pair out. Its sides' bits are `bits0` and `bits0_2`, and so on."""
-    equal, tests = "0", []
+    """SQL: neither the parity bitmaps nor any batch rule the pair out. Its sides' bits are `bits0` and `bits0_2`, and so on."""
+    differ = " + ".join(f"bit_count({name} ^ {name}_2)" for name in PARITY)
+    most = f"least(n, n_2, (n + n_2 - ({differ})) div 2)"
+    equal, tests = "0", [f"{most} * {100 + percent} >= {percent} * (n + n_2)"]
     for name, least in zip(BITS, least_matches(percent, miss), strict=True):
         equal += f" + bit_count(~({name} ^ {name}_2))"
         tests.append(f"{equal} >= {least}")
@@ -128,6 +140,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, text_col: str, size: int, perce
     return join_hot(pairs, right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents among `rows`, stored: only these texts move between machines for every comparison."""
+    rows = materialize(rows, "compared-rows")
+    return materialize(docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows, "row", "left_semi"), "compared-texts")
+
+
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups (`row`, `root`) after links between rows have joined some of them."""
     for side in ("a", "b"):
@@ -156,11 +174,12 @@ def find_near_duplicates(
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     ranked = bands.join(shared, "band").groupBy("row").agg(F.sum("n").alias("weight"), F.collect_list("band").alias("bands"))
     members = materialize(ranked.select("row", "weight", F.explode("bands").alias("band")), "buckets")
-    bits, bits_2 = sets.select("row", *BITS), sets.select(F.col("row").alias("b"), *[F.col(b).alias(f"{b}_2") for b in BITS])
+    bits, bits_2 = sets.select("row", *SKETCH), sets.select(F.col("row").alias("b"), *[F.col(b).alias(f"{b}_2") for b in SKETCH])
+    texts = _texts_of(docs, members.select("row").distinct())
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = join_hot(materialize(pairs, "pairs"), bits_2, "b").join(bits, "row").where(_may_reach(percent, miss))
-        return materialize(_verified(likely.select(F.col("row").alias("a"), "b"), docs, "text", size, percent), "verified")
+        return materialize(_verified(likely.select(F.col("row").alias("a"), "b"), texts, "text", size, percent), "verified")
 
     # each set with one other
     central = members.groupBy("band").agg(F.max_by("row", F.struct("weight", "row")).alias("b"))
@@ -183,13 +202,13 @@ def find_near_duplicates(
     open_bands = grouped.join(mixed.select("band", "main"), "band")
     whole = open_bands.groupBy("row", "root").agg(F.collect_list(F.struct("band", "main")).alias("open")).join(bits, "row")
     earlier = F.expr("transform(filter(open, x -> x.band < bucket.band), x -> x.band)").alias("earlier")
-    open_rows = whole.select("*", F.explode("open").alias("bucket")).select("row", "root", "bucket.*", earlier, *BITS)
+    open_rows = whole.select("*", F.explode("open").alias("bucket")).select("row", "root", "bucket.*", earlier, *SKETCH)
     open_rows = materialize(open_rows, "mixed-buckets")
-    others = open_rows.where("root != main").drop("main").withColumnsRenamed({c: f"{c}_2" for c in ["row", "root", "earlier", *BITS]})
+    others = open_rows.where("root != main").drop("main").withColumnsRenamed({c: f"{c}_2" for c in ["row", "root", "earlier", *SKETCH]})
     once = f"root != root_2 and (root = main or row < row_2) and {_may_reach(percent, miss)} and not arrays_overlap(earlier, earlier_2)"
     found = open_rows.join(others, "band").where(once)
     found = found.select(F.least("row", "row_2").alias("a"), F.greatest("row", "row_2").alias("b"))
-    groups = _joined(groups, _verified(found, docs, "text", size, percent))
+    groups = _joined(groups, _verified(found, texts, "text", size, percent))
 
     roots = materialize(firsts.join(groups, "row"), "set-roots")
     least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min(F.struct(F.col("first_id").isNull(), "first_id", "row")).alias("kept"))
