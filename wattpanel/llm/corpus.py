@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattpanel.llm.memory import then_release
+
 #: Bytes of text in a chunk, and of text behind the keys of a slot.
 CHUNK_BYTES = 4 << 20
 SLOT_BYTES = 6 << 20
@@ -98,6 +100,6 @@ def ask_corpus(
         told = b"".join(right.sort_by("slot").column("found").to_pylist())
         return finish(left, np.frombuffer(told, np.uint8))
 
-    questions = chunks.groupBy(CHUNK).applyInArrow(asked, "slot long, chunk long, keys binary")
-    answers = questions.groupBy("slot").applyInArrow(answered, "slot long, chunk long, found binary")
-    return chunks.groupBy(CHUNK).cogroup(answers.groupBy("chunk")).applyInArrow(finished, schema)
+    questions = chunks.groupBy(CHUNK).applyInArrow(lambda table: then_release(asked, table), "slot long, chunk long, keys binary")
+    answers = questions.groupBy("slot").applyInArrow(lambda table: then_release(answered, table), "slot long, chunk long, found binary")
+    return chunks.groupBy(CHUNK).cogroup(answers.groupBy("chunk")).applyInArrow(lambda left, right: then_release(finished, left, right), schema)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from wattpanel.llm.memory import released
 from wattpanel.llm.words import slices, text_bytes
 
 BUCKETS = 1 << 15
@@ -71,7 +72,7 @@ def train_language_model(
     share = F.create_map(*(F.lit(v) for r in counts for v in (r["lang"], min(1.0, rows_per_language / r["count"]))))
     chosen = rows.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     chosen = chosen.groupBy("hash", "lang").agg(F.first("text").alias("text")).select("text", "lang")
-    sample = chosen.mapInArrow(lambda b: _sampled_subwords(b, subwords), "subwords binary, lang string").collect()
+    sample = chosen.mapInArrow(released(lambda b: _sampled_subwords(b, subwords)), "subwords binary, lang string").collect()
     sample.sort(key=lambda r: (bytes(r["subwords"]), r["lang"]))
     rng = np.random.default_rng(0)
     sample = [sample[k] for k in rng.permutation(len(sample))]
@@ -143,4 +144,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     letters = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False)).alias("_letters")
     new = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())]
-    return docs.select(*docs.columns, letters).mapInArrow(predict, StructType([*docs.schema.fields, *new]))
+    return docs.select(*docs.columns, letters).mapInArrow(released(predict), StructType([*docs.schema.fields, *new]))

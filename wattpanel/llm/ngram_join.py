@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.llm import corpus
 from wattpanel.llm.components import connected_components
+from wattpanel.llm.memory import released
 from wattpanel.llm.words import find_words, slices, text_bytes, window_hashes, word_hashes
 from wattpanel.sources.store import drop_layer, materialize
 
@@ -116,7 +117,7 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
 
     rows = sets.select("set_key", "n", F.expr("cast(octet_length(grams) div 8 as long)").alias("shared"), "grams", "classes")
     bits = ", ".join(f"{k} long" for k in _BITMAP)
-    return rows.mapInArrow(post, f"gram long, set_key binary, n long, shared long, {bits}, matches long")
+    return rows.mapInArrow(released(post), f"gram long, set_key binary, n long, shared long, {bits}, matches long")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -132,7 +133,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("set_key").alias("a"), F.col("grams").alias("x"), "n")
     right = sets.select(F.col("set_key").alias("b"), F.col("grams").alias("y"), F.col("n").alias("m"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "n", "m").mapInArrow(compare, "a binary, b binary")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", "n", "m").mapInArrow(released(compare), "a binary, b binary")
 
 
 def group_similar_documents(

@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattpanel.llm.memory import released
 from wattpanel.llm.word_encoder import word_encoder
 from wattpanel.llm.words import slices, text_bytes
 from wattpanel.sources.store import materialize
@@ -116,7 +117,7 @@ def pack_documents(
             offset += len(ids)
         yield table(state.closed + rest)
 
-    pieces = materialize(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(pack, _PIECES), "pieces", "zstd")
+    pieces = materialize(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(released(pack), _PIECES), "pieces", "zstd")
 
     # One open window is left of each partition. They are laid end to end and cut anew; the running
     # sum is over one small row a partition.

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wattpanel.llm import corpus
+from wattpanel.llm.memory import released
 from wattpanel.llm.words import find_words, mix, slices, text_bytes, window_hashes, word_hashes
 
 _CELLS = (1024, 4096)
@@ -52,7 +53,7 @@ def _count_prefixes(docs: DataFrame, text: str, window: int) -> list[np.ndarray]
         cell = np.concatenate([np.arange(len(s)) + 10_000 * k for k, s in enumerate(sums)])
         yield pa.RecordBatch.from_pydict({"cell": cell, "n": np.concatenate(sums)})
 
-    rows = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select(text).mapInArrow(released(count), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
     sums = [np.zeros(n, np.int64) for n in _CELLS]
     for cell, n in rows:
         sums[cell // 10_000][cell % 10_000] = n
