@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from wattpanel.plans.ingest import good_pages, raw_ops, raw_retail
+from wattpanel.plans.ingest import good_pages, latest_facility_lines, raw_ops, raw_retail
 from wattpanel.plans.stage import stage_ops
 
 TIMES = "fetched_at timestamp, page_id long"
@@ -31,3 +31,8 @@ def test_retail_pages(spark):
     pages = spark.createDataFrame([], f"{TIMES}, http_status int, request_id string, body string")
     assert not sorts_before_shuffle(good_pages(pages))
     assert not sorts_before_shuffle(raw_retail(pages))
+
+
+def test_facility_exports(spark):
+    lines = spark.createDataFrame([], "facility_id string, source_file string, line_no int")
+    assert not sorts_before_shuffle(latest_facility_lines(lines))

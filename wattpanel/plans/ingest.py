@@ -22,7 +22,7 @@ from wattpanel.functions.text import (
     resolve_source_name,
     snake_case,
 )
-from wattpanel.operators.dedupe import keep_last, keep_last_delivery
+from wattpanel.operators.dedupe import keep_last_delivery
 
 # ---------------------------------------------------------------- retail-sales pages
 
@@ -247,7 +247,7 @@ def snake_case_columns(sheet: DataFrame) -> DataFrame:
 def latest_facility_lines(sheet: DataFrame) -> DataFrame:
     """The last delivered line per facility id as delivered (padded or upper-case ids are
     their own keys), in (source_file, line_no) order; exact copies count once."""
-    return keep_last(snake_case_columns(sheet), ["facility_id"], FACILITY_LINEAGE)
+    return keep_last_delivery(snake_case_columns(sheet), ["facility_id"], FACILITY_LINEAGE)
 
 
 def raw_facilities(lines: DataFrame, ingested_at: Column | None = None) -> DataFrame:
