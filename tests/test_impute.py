@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from wattpanel.jobs.imputation import candidates
@@ -68,3 +69,16 @@ def test_rounds_are_chosen_by_held_out_error(spark, features):
     chosen = M.tuned(most, M.training_rows(features))
     assert 8 < chosen.rounds <= 40 and chosen.depth == most.depth
     assert M.tuned(most, M.training_rows(features.where("mw_high > 0").limit(1))) == most
+
+
+def test_trees_grow_from_stored_vectors_in_few_partitions(spark, features, monkeypatch):
+    inputs = []
+    fit = GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows, *args: inputs.append(rows) or fit(self, rows, *args))
+    rows = M.training_rows(features).repartition(6).cache()
+    c = M.Candidate("B", True, 3, 4)
+    model = M.fit_trees(c, rows)
+    assert inputs[0].columns == ["features", "label"] and inputs[0].rdd.getNumPartitions() == 1
+    whole = M.build_pipeline(c, M.usable_numerics(rows), M.category_bins(rows)).fit(rows)
+    found, expected = ({r.facility_id: r.prediction for r in m.transform(features).collect()} for m in (model, whole))
+    assert found == pytest.approx(expected)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,7 +21,7 @@ from multiprocessing.pool import AsyncResult, ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ from wattpanel.functions.text import trimmed, clean_text, strip_ws
 from wattpanel.operators.merge import merge
 from wattpanel.operators.stats import exact_quantiles, null_safe_join, scalar_quantiles
 from wattpanel.plans.stage import FACILITY_STAGE_COLUMNS, operating_facilities
-from wattpanel.sources.store import TableStore, materialize
+from wattpanel.sources.store import TableStore, drop_layer, materialize
 
 NUM_FEATURES = ["facility_size_sqft", "property_size_acres", "number_of_generators", "number_of_buildings", "lat", "long"]
 CAT_FEATURES = ["state", "purpose", "power_source", "cooling_type", "cooling_source", "dedicated_power_plant"]
@@ -42,6 +43,8 @@ FOLDS = 5
 LEAST_GAIN = 1e-4
 #: Models fitted side by side; each is a chain of short Spark jobs.
 PARALLEL_FITS = 10
+#: Training rows that one task of a fit works on.
+ROWS_PER_TASK = 100_000
 CAP_QUANTILE = 0.995
 CAP_FACTOR = 1.5
 TARGET_TRANSFORM = "log1p(mw_high)"
@@ -162,6 +165,21 @@ def build_pipeline(c: Candidate, numerics: list[str], bins: int, set_aside: str
     return Pipeline(stages=stages)
 
 
+def fit_trees(c: Candidate, rows: DataFrame, bins: int | None = None, set_aside: str | None = None) -> PipelineModel:
+    """Fit the pipeline of a candidate, storing the prepared features before the trees are grown.
+
+    Each tree takes a dozen or more short jobs, whose tasks carry the whole plan of their input with them. So the
+    trees read stored vectors, in as few partitions as the rows need; other fits keep the rest of a cluster busy."""
+    *steps, trees = build_pipeline(c, usable_numerics(rows), bins or category_bins(rows), set_aside).getStages()
+    prepared = Pipeline(stages=steps).fit(rows)
+    vectors = materialize(prepared.transform(rows).select("features", "label", *([set_aside] if set_aside else [])), "vectors")
+    try:
+        model = trees.fit(vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_TASK))))
+    finally:
+        drop_layer(vectors)
+    return PipelineModel([*prepared.stages, model])
+
+
 def tuned(c: Candidate, rows: DataFrame, bins: int | None = None) -> Candidate:
     """The candidate with the number of rounds after which the squared error on a part of the training
     rows, set aside, stops falling; at most its own number. Rows too few to set any aside leave the
@@ -171,7 +189,7 @@ def tuned(c: Candidate, rows: DataFrame, bins: int | None = None) -> Candidate:
     if parts["low"] == parts["high"]:
         return c
     rows = rows.withColumn("_set_aside", F.col("_part") == parts["low"])
-    model = build_pipeline(c, usable_numerics(rows), bins or category_bins(rows), set_aside="_set_aside").fit(rows)
+    model = fit_trees(c, rows, bins, set_aside="_set_aside")
     return replace(c, rounds=model.stages[-1].getNumTrees)
 
 
@@ -204,7 +222,7 @@ def out_of_fold(features: DataFrame, candidates: list[Candidate], folds: int = F
         c, k = task
         fit_rows, score_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
         try:
-            model = build_pipeline(tuned(c, fit_rows, bins), usable_numerics(fit_rows), bins).fit(fit_rows)
+            model = fit_trees(tuned(c, fit_rows, bins), fit_rows, bins)
             return materialize(model.transform(score_rows).select(
                 F.lit(c.name).alias("candidate"), "facility_id", "fold",
                 F.col("mw_high").alias("mw_observed"), F.expm1("prediction").alias("oof_pred"),
@@ -260,7 +278,7 @@ def impute_capped(features: DataFrame, candidate: Candidate) -> DataFrame:
     train = materialize(training_rows(features), "training")
     q = scalar_quantiles(train, "mw_high", {"q": CAP_QUANTILE})["q"]
     cap = CAP_FACTOR * q
-    model = build_pipeline(candidate, usable_numerics(train), category_bins(train)).fit(train)
+    model = fit_trees(candidate, train)
     scored = model.transform(features.withColumn("label", F.lit(0.0)))
     pred = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(cap))
     is_train = F.coalesce(F.col("mw_high") > 0, F.lit(False))
