@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattpanel.jobs.imputation import Imputation
 from wattpanel.jobs.modeling import Model
 from wattpanel.plans import diagnostics
+from wattpanel.plans.impute import side_by_side
 from wattpanel.plans.warehouse import STORED_TABLES, Warehouse
 from wattpanel.sources.store import RunFolder, landing_store
 
@@ -18,8 +19,12 @@ def full_study_run(spark: SparkSession, landing: str) -> DataFrame:
     A failed quality gate raises and leaves the stored tables as they were. Reports go to a run folder."""
     store = landing_store(spark, "study", landing)
     run = RunFolder(spark, store.root)
-    Imputation(spark, landing).record(store)
-    panel = Warehouse(spark, landing, store=store).refresh(run)
+    warehouse = Warehouse(spark, landing, store=store)
+    # The imputation publishes its run through a store object of its own, so the tables loaded meanwhile stay unpublished.
+    with side_by_side(warehouse.facility_sheet, Imputation(spark, landing).record, [landing_store(spark, "study", landing)]) as imputed:
+        loaded = warehouse.load_sources()
+    imputed[0].get()
+    panel = warehouse.refresh(run, loaded=loaded)
     model = Model(spark, landing, run, panel)
     run.report(model.table("two_way"), "panel_coefficients_two_way")
     run.report(model.covariance_sensitivity(), "covariance_sensitivity")

@@ -316,9 +316,36 @@ class Warehouse:
         ])
 
     # ------------------------------------------------------------ refresh
-    def refresh(self, run: RunFolder | None = None, gate: bool = True) -> DataFrame:
-        """Run the whole warehouse into the store: raw ingests, facility stage, exposure,
-        retail and operations stages, controls, dimensions, facts, panel, gates.
+    def _put(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Write a new, unpublished version of a stored table and read it back."""
+        if self.store is None:
+            raise ValueError("refresh needs a TableStore")
+        return self.store.write(df, name, mode=mode, publish=False)
+
+    def load_sources(self) -> dict[str, DataFrame]:
+        """The first part of a refresh, by layer: raw ingests, retail and operations stages, and controls.
+
+        None of them needs imputed capacities, so they can be loaded while an imputation still runs."""
+        Q.check_required_columns(ingest.snake_case_columns(self.facility_sheet).columns, ingest.FACILITY_REQUIRED, "facility_sheet")
+        Q.check_required_columns(self.ops_records.columns, ingest.OPS_REQUIRED, "ops_records")
+        raw_fac = self._put("raw/facilities", self.raw_facilities, "truncate")
+        raw_ret = self._put("raw/retail_sales", self.raw_retail, "truncate")
+        raw_ops = self._put("raw/power_ops", self.raw_ops, "truncate")
+        retail = self._put("stage/retail_state_month_sector", stage.stage_retail(raw_ret, self._stored("stage/retail_state_month_sector")))
+        ops = self._put("stage/ops_state_month_fuel", stage.stage_ops(raw_ops, self._stored("stage/ops_state_month_fuel")))
+        controls = self._put(
+            "stage/ops_state_month_controls",
+            stage.state_month_controls(stage.best_fuel_rows(ops), self._stored("stage/ops_state_month_controls")),
+        )
+        return {
+            "raw_facilities": raw_fac, "raw_retail": raw_ret, "raw_ops": raw_ops,
+            "stage_retail": retail, "stage_ops": ops, "controls": controls,
+        }
+
+    def refresh(self, run: RunFolder | None = None, gate: bool = True, loaded: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Run the whole warehouse into the store: raw ingests, retail and operations stages,
+        controls (all these unless `loaded` has them from `load_sources`), facility stage,
+        exposure, dimensions, facts, panel, gates.
 
         Every table is written as a new, unpublished version and later steps read those
         versions back (which also cuts the lineage). The gate summary is written to the
@@ -327,21 +354,15 @@ class Warehouse:
         the still-current tables, giving the same result."""
         if self.store is None:
             raise ValueError("refresh needs a TableStore")
-        store = self.store
+        store, put = self.store, self._put
         run = run or RunFolder(self.spark, store.root)
-        Q.check_required_columns(ingest.snake_case_columns(self.facility_sheet).columns, ingest.FACILITY_REQUIRED, "facility_sheet")
-        Q.check_required_columns(self.ops_records.columns, ingest.OPS_REQUIRED, "ops_records")
+        loaded = loaded or self.load_sources()
+        raw_fac, raw_ret = loaded["raw_facilities"], loaded["raw_retail"]
+        retail, controls = loaded["stage_retail"], loaded["controls"]
         staged = Warehouse(
             self.spark, self.landing, store=None, states=self.states, months=self.months,
             clock=self.clock_value, runs=self.runs, results=self.results,
         )
-
-        def put(name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-            return store.write(df, name, mode=mode, publish=False)
-
-        raw_fac = put("raw/facilities", self.raw_facilities, "truncate")
-        raw_ret = put("raw/retail_sales", self.raw_retail, "truncate")
-        raw_ops = put("raw/power_ops", self.raw_ops, "truncate")
         reported = put(
             "stage/data_centers_operating",
             stage.stage_facilities_reported(raw_fac, self._stored("stage/data_centers_operating"), self.clock),
@@ -355,12 +376,6 @@ class Warehouse:
                 impute.stage_facilities_imputed(raw_fac, reported, runs, results, self.clock),
             )
         exposure = put("stage/dc_state_exposure", stage.state_exposure(facilities, self.clock))
-        retail = put("stage/retail_state_month_sector", stage.stage_retail(raw_ret, self._stored("stage/retail_state_month_sector")))
-        ops = put("stage/ops_state_month_fuel", stage.stage_ops(raw_ops, self._stored("stage/ops_state_month_fuel")))
-        controls = put(
-            "stage/ops_state_month_controls",
-            stage.state_month_controls(stage.best_fuel_rows(ops), self._stored("stage/ops_state_month_controls")),
-        )
         states = put("mart/dim_state", mart.dim_state([retail, controls, exposure, facilities], self._stored("mart/dim_state")))
         months = put("mart/dim_month", mart.dim_month([retail, controls], self._stored("mart/dim_month")))
         sectors = put("mart/dim_retail_sector", mart.dim_retail_sector(retail, raw_ret, self._stored("mart/dim_retail_sector")))
@@ -371,8 +386,7 @@ class Warehouse:
         panel = put("mart/mv_analysis_state_month", mart.analysis_panel(states, months, sectors, f_retail, f_dc, controls))
 
         staged.__dict__.update(
-            raw_facilities=raw_fac, raw_retail=raw_ret, raw_ops=raw_ops, facilities_reported=reported,
-            facilities=facilities, exposure=exposure, stage_retail=retail, stage_ops=ops, controls=controls,
+            **loaded, facilities_reported=reported, facilities=facilities, exposure=exposure,
             dim_state=states, dim_month=months, dim_retail_sector=sectors, dim_fuel=fuels,
             fact_retail_price=f_retail, fact_dc_state=f_dc, fact_ops_fuel=f_ops, panel=panel,
         )
